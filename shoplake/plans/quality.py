@@ -184,16 +184,17 @@ def snapshot_changes(
     with one full outer join on the key and the compared columns.
     """
     cols = [key, *compare]
-    old = yesterday.select(cols).distinct().withColumn("__old", F.lit(True))
-    new = today.select(cols).distinct().withColumn("__new", F.lit(True))
+    old = yesterday.select([F.col(c).alias(f"old_{c}") for c in cols]).distinct()
+    new = today.select([F.col(c).alias(f"new_{c}") for c in cols]).distinct()
     cond = None
     for c in cols:
-        part = old[c].eqNullSafe(new[c])
+        part = F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}"))
         cond = part if cond is None else cond & part
+    # A row of either side has a non-NULL key, so a missing side shows as a NULL key.
     joined = old.join(new, cond, "full").select(
-        F.coalesce(old[key], new[key]).alias(key),
-        F.coalesce(F.col("__old"), F.lit(False)).alias("in_old"),
-        F.coalesce(F.col("__new"), F.lit(False)).alias("in_new"),
+        F.coalesce(F.col(f"old_{key}"), F.col(f"new_{key}")).alias(key),
+        F.col(f"old_{key}").isNotNull().alias("in_old"),
+        F.col(f"new_{key}").isNotNull().alias("in_new"),
     )
     per_id = joined.groupBy(key).agg(
         F.max("in_old").alias("any_old"),

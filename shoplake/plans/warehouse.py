@@ -15,11 +15,11 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from shoplake.functions import parse_day, parse_int_code, parse_long_text
 from shoplake.operators import distinct_rows, empty_like, left_match, new_rows
 from shoplake.schemas import WAREHOUSE
+from shoplake.sources.lake import path_exists
 
 log = logging.getLogger(__name__)
 
@@ -235,14 +235,15 @@ class ParquetWarehouse:
     def path(self, target: str) -> str:
         return f"{self.root}/{target}"
 
+    @property
+    def staging_root(self) -> str:
+        return f"{self.root}/_staging"
+
     def read(self, target: str) -> DataFrame:
         schema = WAREHOUSE[target]
-        try:
-            return self.spark.read.schema(schema).parquet(self.path(target))
-        except AnalysisException as err:
-            if "PATH_NOT_FOUND" in str(getattr(err, "getCondition", lambda: "")() or err):
-                return empty_like(schema, self.spark)
-            raise
+        if not path_exists(self.spark, self.path(target)):
+            return empty_like(schema, self.spark)
+        return self.spark.read.schema(schema).parquet(self.path(target))
 
     def append(self, target: str, rows: DataFrame) -> None:
         rows.select(WAREHOUSE[target].fieldNames()).write.mode("append").parquet(
@@ -256,25 +257,34 @@ class ParquetWarehouse:
         )
 
 
-def run_load(
-    warehouse, spec: LoadSpec, source: DataFrame, null_safe: bool = False
-) -> int:
-    """Append a load's new rows to its target; returns how many rows were appended.
+def stage_and_append(warehouse, target: str, rows: DataFrame) -> DataFrame:
+    """Append ``rows`` to a target through a staged copy; returns the staged rows.
 
-    The new rows are written to the target they were compared with, so they
-    are counted while they are written (an ``Observation``), never by
-    re-evaluating the lazy plan afterwards, which would now find nothing new.
+    The new rows are compared with the target they are appended to, so the
+    lazy plan would find nothing new once the append is done. They are first
+    written to a staging folder beside the warehouse and appended from there:
+    the append reads fixed files, a retried task appends the same rows, and
+    the caller can count or inspect exactly what was appended.
     """
-    from pyspark.sql import Observation
+    import uuid
+
+    spark = rows.sparkSession
+    staging = f"{warehouse.staging_root}/{target}-{uuid.uuid4().hex[:12]}"
+    schema = WAREHOUSE[target]
+    rows.select(schema.fieldNames()).write.mode("overwrite").parquet(staging)
+    staged = spark.read.schema(schema).parquet(staging)
+    warehouse.append(target, staged)
+    return staged
+
 
+def run_load(warehouse, spec: LoadSpec, source: DataFrame, null_safe: bool = False) -> int:
+    """Append a load's new rows to its target; returns how many rows were appended."""
     rows = plan_load(spec, source, warehouse.read(spec.target), null_safe=null_safe)
     if spec.target == "factorder":
         # Lines that share a key are written by one task, so a load that stops
         # midway leaves each key either complete or absent; a rerun repairs it.
         rows = rows.repartition(*spec.keys)
-    seen = Observation(f"append_{spec.target}")
-    warehouse.append(spec.target, rows.observe(seen, F.count(F.lit(1)).alias("rows")))
-    return int(seen.get["rows"])
+    return stage_and_append(warehouse, spec.target, rows).count()
 
 
 def warn_unknown_table(name: str) -> None:

@@ -39,3 +39,9 @@ def spark(scratch):
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
+
+
+@pytest.fixture(scope="module")
+def spark_for_hypothesis(spark):
+    """The session, for property tests (hypothesis forbids function-scoped fixtures)."""
+    return spark

@@ -8,7 +8,10 @@ so concurrent or repeated runs never touch each other's files.
 
 from __future__ import annotations
 
+import io
+import os
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -38,3 +41,35 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
     return folder
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``shoplake`` importable by the Python workers of every executor.
+
+    Steps that run Python on executors (the feed source's reader, the
+    streaming state function) import this package there. Where it is not
+    installed on the executors, it is zipped into the shared folder through
+    the Hadoop file system and added with ``addPyFile``, once per session.
+    """
+    sc = spark.sparkContext
+    if sc.getConf().get("spark.shoplake.shipped", None) or getattr(sc, "_shoplake_shipped", False):
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    archive.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    target = f"{run_dir(spark, 'pyfiles')}/shoplake.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
+    out = fs.create(path, True)
+    try:
+        out.write(bytearray(buffer.getvalue()))
+    finally:
+        out.close()
+    sc.addPyFile(str(fs.makeQualified(path).toString()))
+    sc._shoplake_shipped = True

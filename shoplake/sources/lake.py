@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -66,16 +66,13 @@ def day_text(run_date: dt.date | str) -> str:
 
 
 def write_csv(df: DataFrame, path: str) -> int:
-    """Replace ``path`` with ``df`` as CSV; returns the rows written.
+    """Replace ``path`` with ``df`` as CSV; returns the rows that the written files hold.
 
-    The rows are counted while they are written (an ``Observation``), so the
-    table is read once.
+    The count reads the new files back with the declared schema, so it also
+    proves that every written record parses.
     """
-    seen = Observation("csv_rows")
-    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").options(
-        **CSV_WRITE_OPTIONS
-    ).csv(path)
-    return int(seen.get["rows"])
+    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+    return read_csv(df.sparkSession, path, df.schema).count()
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -24,11 +24,16 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shoplake.functions import parse_day
 from shoplake.schemas import OPERATIONAL
+from shoplake.session import ship_package
 from shoplake.streaming.sinks import BatchFolderSink
 
 DAYS_LATE = 7
 ARRIVAL_DELAY = "1 day"
 
+# Stores are spread over this many state groups per order date, so one
+# Python call updates a whole group of stores with vectorized pandas code.
+STORE_BUCKETS = 8
+
 EMITTED = T.StructType(
     [
         T.StructField("order_date", T.DateType()),
@@ -41,8 +46,9 @@ EMITTED = T.StructType(
 )
 STATE = T.StructType(
     [
-        T.StructField("lines", T.LongType()),
-        T.StructField("quantity", T.LongType()),
+        T.StructField("store_ids", T.ArrayType(T.LongType())),
+        T.StructField("lines", T.ArrayType(T.LongType())),
+        T.StructField("quantity", T.ArrayType(T.LongType())),
         T.StructField("cutoff_ms", T.LongType()),
     ]
 )
@@ -50,15 +56,21 @@ TOTALS = T.StructType(EMITTED.fields[:5])
 DROPPED = T.StructType([EMITTED.fields[5]])
 
 
-def _emit(order_date, store_id, lines, quantity, final, dropped) -> pd.DataFrame:
+def _rows(order_date, totals: pd.DataFrame, final: bool, dropped: int) -> pd.DataFrame:
+    """Emitted rows: one per store of ``totals``, plus one store-less row counting dropped lines."""
+    n = len(totals)
+    store_ids = list(totals["store_id"].astype("int64")) + ([None] if dropped else [])
+    lines = list(totals["lines"].astype("int64")) + ([0] if dropped else [])
+    quantity = list(totals["quantity"].astype("int64")) + ([0] if dropped else [])
+    m = len(store_ids)
     return pd.DataFrame(
         {
-            "order_date": [order_date],
-            "store_id": [store_id],
-            "lines": [lines],
-            "quantity": [quantity],
-            "final": [final],
-            "dropped_lines": [dropped],
+            "order_date": pd.Series([order_date] * m, dtype="object"),
+            "store_id": pd.Series(store_ids, dtype="Int64"),
+            "lines": pd.Series(lines, dtype="int64"),
+            "quantity": pd.Series(quantity, dtype="int64"),
+            "final": pd.Series([final] * n + ([False] if dropped else []), dtype="bool"),
+            "dropped_lines": pd.Series([0] * n + ([dropped] if dropped else []), dtype="int64"),
         }
     )
 
@@ -66,28 +78,47 @@ def _emit(order_date, store_id, lines, quantity, final, dropped) -> pd.DataFrame
 def _update_totals(
     key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Running totals of one (order date, store); late lines are only counted as dropped."""
-    order_date, store_id = key
+    """Running totals of the stores of one (order date, bucket); late lines only count as dropped."""
+    order_date = key[0]
+    if state.exists:
+        ids, lines, qty, cutoff_ms = state.get
+        held = pd.DataFrame({"store_id": ids, "lines": lines, "quantity": qty})
+    else:
+        held = pd.DataFrame({"store_id": pd.Series(dtype="int64"), "lines": pd.Series(dtype="int64"),
+                             "quantity": pd.Series(dtype="int64")})
+        cutoff_ms = None
     if state.hasTimedOut:
-        lines, quantity, _ = state.get
         state.remove()
-        yield _emit(order_date, store_id, lines, quantity, True, 0)
+        yield _rows(order_date, held, True, 0)
         return
-    lines, quantity, cutoff_ms = state.get if state.exists else (0, 0, None)
-    added = dropped = 0
+    parts, dropped = [], 0
     for pdf in batches:
-        late = ~pdf["counted"]
+        late = ~pdf["counted"].astype(bool)
         dropped += int(late.sum())
         on_time = pdf[~late]
-        added += len(on_time)
-        quantity += int(on_time["quantity"].sum())
+        if len(on_time):
+            parts.append(
+                on_time.groupby("store_id", as_index=False).agg(
+                    lines=("quantity", "size"), quantity=("quantity", "sum")
+                )
+            )
         cutoff_ms = int(pdf["cutoff_ms"].iloc[0])
-    lines += added
-    if added:
-        state.update((lines, quantity, cutoff_ms))
+    changed = held.iloc[0:0]
+    if parts:
+        added = pd.concat(parts, ignore_index=True).groupby("store_id", as_index=False).sum()
+        merged = pd.concat([held, added], ignore_index=True).groupby("store_id", as_index=False).sum()
+        state.update(
+            (
+                merged["store_id"].astype("int64").tolist(),
+                merged["lines"].astype("int64").tolist(),
+                merged["quantity"].astype("int64").tolist(),
+                cutoff_ms,
+            )
+        )
         state.setTimeoutTimestamp(max(cutoff_ms, state.getCurrentWatermarkMs() + 1))
-    if added or dropped:
-        yield _emit(order_date, store_id, lines, quantity, False, dropped)
+        changed = merged[merged["store_id"].isin(added["store_id"])]
+    if len(changed) or dropped:
+        yield _rows(order_date, changed, False, dropped)
 
 
 def daily_totals_stream(
@@ -97,8 +128,14 @@ def daily_totals_stream(
     checkpoint: str,
     days_late: int = DAYS_LATE,
     available_now: bool = True,
+    store_buckets: int = STORE_BUCKETS,
 ) -> StreamingQuery:
-    """Start the running totals over a streaming DataFrame of order lines."""
+    """Start the running totals over a streaming DataFrame of order lines.
+
+    ``store_buckets`` sets how many state groups share an order date; raise it
+    with the number of stores so that one group's state stays small.
+    """
+    ship_package(lines.sparkSession)
     columns = OPERATIONAL["order_lines"].fieldNames()
     clean = (
         lines.select(columns)
@@ -118,19 +155,20 @@ def daily_totals_stream(
     )
     keyed = clean.select(
         F.col("order_day").alias("order_date"),
+        F.pmod(F.xxhash64("store_id"), F.lit(store_buckets)).alias("bucket"),
         "store_id",
         "quantity",
         (F.col("created_at") < F.col("cutoff")).alias("counted"),
         (F.unix_micros(F.col("cutoff").cast("timestamp")) / 1000).cast("long").alias("cutoff_ms"),
         "recorded_at",
     )
-    emitted = keyed.groupBy("order_date", "store_id").applyInPandasWithState(
+    emitted = keyed.groupBy("order_date", "bucket").applyInPandasWithState(
         _update_totals, EMITTED, STATE, "update", GroupStateTimeout.EventTimeTimeout
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.cache()
-        totals_sink.write(batch.where("lines > 0"), batch_id)
+        totals_sink.write(batch.where(F.col("store_id").isNotNull()), batch_id)
         dropped_sink.write(batch.agg(F.coalesce(F.sum("dropped_lines"), F.lit(0)).alias("dropped_lines")), batch_id)
         batch.unpersist()
 

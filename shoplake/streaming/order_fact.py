@@ -62,11 +62,17 @@ def order_fact_stream(
             *[make().cast(WAREHOUSE["factorder"][name].dataType).alias(name) for name, make in spec.columns],
             "created_at",
         )
-        candidates = _earliest_per_key(mapped)
+        candidates = _earliest_per_key(mapped).cache()
+        # A held row can only match a line of the same day, so only the
+        # batch's day range of the fact is read (row groups outside it are skipped).
+        lo, hi = candidates.agg(F.min("dimdateid"), F.max("dimdateid")).first()
         held = starting_fact.select(*FACT_ORDER_KEYS).unionByName(
             sink.read_before(spark, batch_id).select(*FACT_ORDER_KEYS)
         )
+        if lo is not None:
+            held = held.where(F.col("dimdateid").between(F.lit(lo), F.lit(hi)))
         sink.write(new_rows(candidates, held, FACT_ORDER_KEYS), batch_id)
+        candidates.unpersist()
 
     writer = unique.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplake.plans import feed
 from shoplake.plans.warehouse import (
     LOADS,
+    fact_order_coverage_by_day as _fact_order_coverage_by_day,
     fact_order_left_match as _fact_order_left_match,
     fact_quantity_drift as _fact_quantity_drift,
     fact_rows_deleted_at_source as _fact_rows_deleted_at_source,
@@ -105,3 +106,9 @@ def fact_rows_deleted_at_source(spark: SparkSession, tables_dir: str) -> DataFra
     """Fact rows whose order line no longer exists in the source."""
     t = ShopTables(spark, tables_dir)
     return _fact_rows_deleted_at_source(t.order_lines, t.dwh_factorder)
+
+
+def fact_order_coverage_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per order date: source lines, those the order fact already holds, and fact rows."""
+    t = ShopTables(spark, tables_dir)
+    return _fact_order_coverage_by_day(t.order_lines, t.dwh_factorder)

@@ -67,3 +67,17 @@ SELECT * FROM dwh_factorder t WHERE NOT EXISTS (SELECT 1 FROM src WHERE {_NULL_S
 
 LOAD_FACT_OUT_OF_STOCK_SQL = f"""WITH {FEED_HISTORY}
 SELECT dimdateid, dimproductid FROM pairs"""
+
+FACT_ORDER_COVERAGE_BY_DAY_SQL = f"""WITH {FACT_SOURCE},
+held AS (SELECT DISTINCT {', '.join(_KEYS)} FROM dwh_factorder),
+source_days AS (
+  SELECT src.dimdateid, count(*) AS source_rows,
+         count(*) FILTER (WHERE EXISTS (SELECT 1 FROM held t WHERE {_EQ})) AS loaded_rows
+  FROM src GROUP BY ALL
+),
+fact_days AS (SELECT dimdateid AS fact_day, count(*) AS fact_rows FROM dwh_factorder GROUP BY ALL)
+SELECT COALESCE(dimdateid, fact_day) AS dimdateid, COALESCE(source_rows, 0) AS source_rows,
+       COALESCE(loaded_rows, 0) AS loaded_rows,
+       COALESCE(source_rows, 0) - COALESCE(loaded_rows, 0) AS missing_rows,
+       COALESCE(fact_rows, 0) AS fact_rows
+FROM source_days FULL JOIN fact_days ON dimdateid IS NOT DISTINCT FROM fact_day"""

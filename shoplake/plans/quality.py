@@ -251,9 +251,20 @@ def feed_unknown_products(stock_feed: DataFrame, products: DataFrame) -> DataFra
 # ---------------------------------------------------------------- runners over a table folder
 
 
+def write_quarantine(lake, order_lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Write the order-line quarantine beside silver (``silver/<db>/order_lines_quarantine``)."""
+    rows = order_line_quarantine(order_lines, products)
+    lake.write_silver("order_lines_quarantine", rows)
+    return lake.spark.read.schema(rows.schema).parquet(lake.silver("order_lines_quarantine"))
+
+
 def run_order_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quarantine of today's order lines, written beside silver and read back."""
+    from shoplake.session import run_dir
+    from shoplake.sources.lake import Lake
+
     t = ShopTables(spark, tables_dir)
-    return order_line_quarantine(t.order_lines, t.products)
+    return write_quarantine(Lake(spark, run_dir(spark, "quarantine")), t.order_lines, t.products)
 
 
 def run_product_code_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -356,10 +356,15 @@ def order_lines_enriched(
         )
         .select("store_id", "store_area", "store_type")
     )
-    lines = clean_order_lines(order_lines)
+    lines = clean_order_lines(order_lines).join(product_dim, "product_id", "left")
+    # Guest lines (NULL client) cannot match a shopper; joining them would send
+    # every guest line to the one partition that NULL hashes to.
+    shoppers_known = lines.where(F.col("client_id").isNotNull()).join(client_dim, "client_id", "left")
+    guests = lines.where(F.col("client_id").isNull()).withColumn(
+        "client_name", F.lit(None).cast("string")
+    )
     return (
-        lines.join(product_dim, "product_id", "left")
-        .join(client_dim, "client_id", "left")
+        shoppers_known.unionByName(guests)
         .join(store_dim, "store_id", "left")
         .select(
             "order_id",

@@ -220,6 +220,43 @@ def fact_rows_deleted_at_source(order_lines: DataFrame, factorder: DataFrame) ->
     return new_rows(factorder, conformed, FACT_ORDER_KEYS, null_safe=True)
 
 
+def fact_order_coverage_by_day(order_lines: DataFrame, factorder: DataFrame) -> DataFrame:
+    """Per order date: distinct source lines, how many the fact already holds, and fact rows.
+
+    A source line counts as loaded when a fact row equals it on the five key
+    parts (NULL never equal), which is exactly when the load would skip it.
+    The fact's keys are made distinct before the join, so each source line
+    is counted once; both sides are reduced to one row per day before they
+    meet.
+    """
+    keys = list(FACT_ORDER_KEYS)
+    conformed = LOADS["factorder"].conform(order_lines).select(*keys)
+    held = factorder.select(*keys).distinct().withColumn("loaded", F.lit(1))
+    source_days = (
+        conformed.join(held, keys, "left")
+        .groupBy("dimdateid")
+        .agg(
+            F.count(F.lit(1)).alias("source_rows"),
+            F.count("loaded").alias("loaded_rows"),
+        )
+    )
+    fact_days = factorder.groupBy(F.col("dimdateid").alias("fact_day")).agg(
+        F.count(F.lit(1)).alias("fact_rows")
+    )
+    joined = source_days.join(
+        fact_days, source_days["dimdateid"].eqNullSafe(fact_days["fact_day"]), "full"
+    )
+    return joined.select(
+        F.coalesce(F.col("dimdateid"), F.col("fact_day")).alias("dimdateid"),
+        F.coalesce(F.col("source_rows"), F.lit(0)).alias("source_rows"),
+        F.coalesce(F.col("loaded_rows"), F.lit(0)).alias("loaded_rows"),
+        (F.coalesce(F.col("source_rows"), F.lit(0)) - F.coalesce(F.col("loaded_rows"), F.lit(0))).alias(
+            "missing_rows"
+        ),
+        F.coalesce(F.col("fact_rows"), F.lit(0)).alias("fact_rows"),
+    )
+
+
 class ParquetWarehouse:
     """Warehouse tables kept as Parquet folders below ``root``.
 

@@ -23,6 +23,7 @@ CASES = [
     (loads.fact_quantity_drift, loads_sql.FACT_QUANTITY_DRIFT_SQL),
     (loads.fact_rows_deleted_at_source, loads_sql.FACT_ROWS_DELETED_AT_SOURCE_SQL),
     (loads.load_fact_out_of_stock, loads_sql.LOAD_FACT_OUT_OF_STOCK_SQL),
+    (loads.fact_order_coverage_by_day, loads_sql.FACT_ORDER_COVERAGE_BY_DAY_SQL),
     (reports.run_daily_quantity_by_store, reports_sql.DAILY_QUANTITY_BY_STORE_SQL),
     (reports.run_monthly_quantity_by_area, reports_sql.MONTHLY_QUANTITY_BY_AREA_SQL),
     (reports.run_store_type_share, reports_sql.STORE_TYPE_SHARE_SQL),

@@ -35,6 +35,19 @@ def run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/shoplake/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df, purpose: str):
+    """Write ``df`` once as Parquet below the shared folder and read it back.
+
+    The result's lineage starts at those files: steps that pass over it many
+    times (model training) compute its plan once, and a lost executor costs
+    a re-read of files, not a recomputation from the raw tables.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Point Spark's own checkpoints (``DataFrame.checkpoint``) at the shared folder."""
     folder = shared_dir(spark)

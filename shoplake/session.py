@@ -19,15 +19,23 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named in ``spark.checkpoint.dir``; an error when unset."""
-    value = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getConf().get(
-        CHECKPOINT_DIR, None
-    )
-    if not value:
-        raise ValueError(
-            f"set {CHECKPOINT_DIR} to a folder that every executor can reach"
-        )
-    return value.rstrip("/")
+    """The shared folder named in ``spark.checkpoint.dir``.
+
+    On a cluster it must be set (an error otherwise). A local-mode session
+    without it, where driver and executors share one machine, gets a fresh
+    folder of its own for the life of its SparkContext.
+    """
+    sc = spark.sparkContext
+    value = spark.conf.get(CHECKPOINT_DIR, None) or sc.getConf().get(CHECKPOINT_DIR, None)
+    if value:
+        return value.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
+    if getattr(sc, "_shoplake_local_dir", None) is None:
+        import tempfile
+
+        sc._shoplake_local_dir = tempfile.mkdtemp(prefix="run-")
+    return sc._shoplake_local_dir
 
 
 def run_dir(spark: SparkSession, purpose: str) -> str:

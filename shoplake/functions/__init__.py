@@ -6,6 +6,7 @@ from shoplake.functions.parsing import (
     parse_day,
     parse_int_code,
     parse_long_text,
+    run_date_label,
     strip_blanks,
 )
 
@@ -15,5 +16,6 @@ __all__ = [
     "parse_day",
     "parse_int_code",
     "parse_long_text",
+    "run_date_label",
     "strip_blanks",
 ]

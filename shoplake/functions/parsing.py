@@ -68,3 +68,8 @@ def json_record_texts(body: Column | str) -> Column:
     Every key of a record is kept, so landing these texts loses nothing.
     """
     return F.from_json(_col(body), "array<string>")
+
+
+def run_date_label(c: Column | str) -> Column:
+    """A run's timestamp or date as the ``YYYY-MM-DD`` label used in paths and requests."""
+    return F.date_format(_col(c), "yyyy-MM-dd")

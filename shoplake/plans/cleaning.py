@@ -27,12 +27,14 @@ def clean_order_lines(
     those columns for the de-duplication, so a following grouping on them
     needs no second shuffle.
     """
-    usable = order_lines.where(
-        F.col("product_id").isNotNull()
-        & F.col("quantity").isNotNull()
-        & parse_day("order_date").isNotNull()
+    # The date is parsed once; it is a function of order_date, so carrying it
+    # through the de-duplication does not change which rows are distinct.
+    usable = (
+        order_lines.where(F.col("product_id").isNotNull() & F.col("quantity").isNotNull())
+        .withColumn("order_day", parse_day("order_date"))
+        .where(F.col("order_day").isNotNull())
     )
-    return distinct_rows(usable, cluster_by).withColumn("order_day", parse_day("order_date"))
+    return distinct_rows(usable, cluster_by)
 
 
 def product_departments(products: DataFrame) -> DataFrame:

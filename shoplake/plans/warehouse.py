@@ -257,10 +257,18 @@ def fact_order_coverage_by_day(order_lines: DataFrame, factorder: DataFrame) ->
     )
 
 
+# Facts are stored partitioned by their date key, so a load that compares a
+# batch with the fact reads only the batch's days.
+DATE_PARTITIONED = {"factorder": "dimdateid", "factoutofstock": "dimdateid"}
+
+
 class ParquetWarehouse:
     """Warehouse tables kept as Parquet folders below ``root``.
 
-    A missing table reads as empty, but only when the folder does not exist;
+    Facts are partitioned by ``dimdateid``; each append writes a day's new
+    rows from one task, so every key of the day is written (or not) as a
+    whole, and reads filtered by date prune to those days' folders. A
+    missing table reads as empty, but only when the folder does not exist;
     any other read error fails, so a broken target can never look empty and
     be loaded again in full.
     """
@@ -280,18 +288,20 @@ class ParquetWarehouse:
         schema = WAREHOUSE[target]
         if not path_exists(self.spark, self.path(target)):
             return empty_like(schema, self.spark)
-        return self.spark.read.schema(schema).parquet(self.path(target))
+        return self.spark.read.schema(schema).parquet(self.path(target)).select(schema.fieldNames())
+
+    def _write(self, target: str, rows: DataFrame, mode: str) -> None:
+        rows = rows.select(WAREHOUSE[target].fieldNames())
+        by = DATE_PARTITIONED.get(target)
+        writer = rows.repartition(by).write.partitionBy(by) if by else rows.write
+        writer.mode(mode).parquet(self.path(target))
 
     def append(self, target: str, rows: DataFrame) -> None:
-        rows.select(WAREHOUSE[target].fieldNames()).write.mode("append").parquet(
-            self.path(target)
-        )
+        self._write(target, rows, "append")
 
     def seed(self, target: str, rows: DataFrame) -> None:
         """Replace a target with the given rows (a warehouse state to start from)."""
-        rows.select(WAREHOUSE[target].fieldNames()).write.mode("overwrite").parquet(
-            self.path(target)
-        )
+        self._write(target, rows, "overwrite")
 
 
 def stage_and_append(warehouse, target: str, rows: DataFrame) -> DataFrame:
@@ -314,13 +324,39 @@ def stage_and_append(warehouse, target: str, rows: DataFrame) -> DataFrame:
     return staged
 
 
+def date_bounded_target(
+    spec: LoadSpec, source: DataFrame, target: DataFrame, null_safe: bool = False
+) -> DataFrame:
+    """The part of a fact target that can match the source: the source's day range.
+
+    A fact key includes its date, so target rows of other days can never
+    match. The range is one aggregated row over the source's date column
+    (no de-duplication needed); the filter reaches the target's scan, where
+    date partitions outside it are skipped. Under NULL-safe matching, target
+    rows with a NULL date are kept too.
+    """
+    if "dimdateid" not in spec.keys:
+        return target
+    day = dict(spec.columns)["dimdateid"]()
+    lo, hi = source.agg(F.min(day), F.max(day)).first()
+    if lo is None:
+        in_range = F.lit(False)
+    else:
+        in_range = F.col("dimdateid").between(F.lit(lo), F.lit(hi))
+    if null_safe:
+        in_range = in_range | F.col("dimdateid").isNull()
+    return target.where(in_range)
+
+
 def run_load(warehouse, spec: LoadSpec, source: DataFrame, null_safe: bool = False) -> int:
-    """Append a load's new rows to its target; returns how many rows were appended."""
-    rows = plan_load(spec, source, warehouse.read(spec.target), null_safe=null_safe)
-    if spec.target == "factorder":
-        # Lines that share a key are written by one task, so a load that stops
-        # midway leaves each key either complete or absent; a rerun repairs it.
-        rows = rows.repartition(*spec.keys)
+    """Append a load's new rows to its target; returns how many rows were appended.
+
+    Fact rows that share a key share its date, and the fact's append writes
+    each date from one task; a load that stops midway therefore leaves each
+    key complete or absent, and a rerun repairs it.
+    """
+    target = date_bounded_target(spec, source, warehouse.read(spec.target), null_safe)
+    rows = plan_load(spec, source, target, null_safe=null_safe)
     return stage_and_append(warehouse, spec.target, rows).count()
 
 

@@ -64,13 +64,15 @@ def order_fact_stream(
         )
         candidates = _earliest_per_key(mapped).cache()
         # A held row can only match a line of the same day, so only the
-        # batch's day range of the fact is read (row groups outside it are skipped).
+        # batch's day range is read: earlier batches' day folders outside it
+        # are skipped, and so are the starting fact's row groups and folders.
         lo, hi = candidates.agg(F.min("dimdateid"), F.max("dimdateid")).first()
-        held = starting_fact.select(*FACT_ORDER_KEYS).unionByName(
-            sink.read_before(spark, batch_id).select(*FACT_ORDER_KEYS)
+        in_range = F.col("dimdateid").between(F.lit(lo), F.lit(hi)) if lo is not None else F.lit(False)
+        held = (
+            starting_fact.where(in_range)
+            .select(*FACT_ORDER_KEYS)
+            .unionByName(sink.read_before(spark, batch_id).where(in_range).select(*FACT_ORDER_KEYS))
         )
-        if lo is not None:
-            held = held.where(F.col("dimdateid").between(F.lit(lo), F.lit(hi)))
         sink.write(new_rows(candidates, held, FACT_ORDER_KEYS), batch_id)
         candidates.unpersist()
 

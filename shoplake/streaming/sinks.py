@@ -19,14 +19,18 @@ BATCH_COLUMN = "batch"
 
 
 class BatchFolderSink:
-    def __init__(self, root: str, schema: T.StructType):
+    """``partition_by`` names a column (a date key) whose values become sub-folders
+    of each batch, so reads filtered on it skip the other folders."""
+
+    def __init__(self, root: str, schema: T.StructType, partition_by: str | None = None):
         self.root = root.rstrip("/")
         self.schema = schema
+        self.partition_by = partition_by
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        rows.select(self.schema.fieldNames()).write.mode("overwrite").parquet(
-            f"{self.root}/{BATCH_COLUMN}={batch_id}"
-        )
+        rows = rows.select(self.schema.fieldNames())
+        writer = rows.write.partitionBy(self.partition_by) if self.partition_by else rows.write
+        writer.mode("overwrite").parquet(f"{self.root}/{BATCH_COLUMN}={batch_id}")
 
     def _read(self, spark: SparkSession) -> DataFrame:
         schema = T.StructType(self.schema.fields + [T.StructField(BATCH_COLUMN, T.LongType())])

@@ -15,6 +15,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplake.functions import parse_day, parse_int_code, parse_long_text
 from shoplake.operators import distinct_rows, empty_like, left_match, new_rows
@@ -257,20 +258,20 @@ def fact_order_coverage_by_day(order_lines: DataFrame, factorder: DataFrame) ->
     )
 
 
-# Facts are stored partitioned by their date key, so a load that compares a
-# batch with the fact reads only the batch's days.
+# Facts are stored partitioned by the month of their date key, so a load
+# that compares a batch with the fact reads only the batch's months. A month
+# keeps folders few and large; the extra column exists only in storage.
 DATE_PARTITIONED = {"factorder": "dimdateid", "factoutofstock": "dimdateid"}
-
-
+MONTH_COLUMN = "dimmonth"
 class ParquetWarehouse:
     """Warehouse tables kept as Parquet folders below ``root``.
 
-    Facts are partitioned by ``dimdateid``; each append writes a day's new
-    rows from one task, so every key of the day is written (or not) as a
-    whole, and reads filtered by date prune to those days' folders. A
-    missing table reads as empty, but only when the folder does not exist;
-    any other read error fails, so a broken target can never look empty and
-    be loaded again in full.
+    Facts are partitioned by the month of ``dimdateid``; each append writes a
+    month's new rows from one task, so every key is written (or not) as a
+    whole, and a read filtered by date (``where_dates``) skips the other
+    months' folders. A missing table reads as empty, but only when the folder
+    does not exist; any other read error fails, so a broken target can never
+    look empty and be loaded again in full.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -284,16 +285,35 @@ class ParquetWarehouse:
     def staging_root(self) -> str:
         return f"{self.root}/_staging"
 
-    def read(self, target: str) -> DataFrame:
+    def _stored(self, target: str) -> DataFrame:
+        schema = WAREHOUSE[target]
+        if target in DATE_PARTITIONED:
+            schema = T.StructType(schema.fields + [T.StructField(MONTH_COLUMN, T.DateType())])
+        return self.spark.read.schema(schema).parquet(self.path(target))
+
+    def read(self, target: str, lo=None, hi=None, with_null_dates: bool = False) -> DataFrame:
+        """The target's rows; for a fact, optionally only the dates ``lo..hi`` (and NULL)."""
         schema = WAREHOUSE[target]
         if not path_exists(self.spark, self.path(target)):
             return empty_like(schema, self.spark)
-        return self.spark.read.schema(schema).parquet(self.path(target)).select(schema.fieldNames())
+        df = self._stored(target)
+        by = DATE_PARTITIONED.get(target)
+        if by and lo is not None:
+            month = F.col(MONTH_COLUMN).between(F.lit(lo).cast("date"), F.lit(hi).cast("date"))
+            in_range = month & F.col(by).between(F.lit(lo), F.lit(hi))
+            if with_null_dates:
+                in_range = in_range | F.col(MONTH_COLUMN).isNull()
+            df = df.where(in_range)
+        return df.select(schema.fieldNames())
 
     def _write(self, target: str, rows: DataFrame, mode: str) -> None:
         rows = rows.select(WAREHOUSE[target].fieldNames())
         by = DATE_PARTITIONED.get(target)
-        writer = rows.repartition(by).write.partitionBy(by) if by else rows.write
+        if by:
+            rows = rows.withColumn(MONTH_COLUMN, F.trunc(by, "month"))
+            writer = rows.repartition(MONTH_COLUMN).write.partitionBy(MONTH_COLUMN)
+        else:
+            writer = rows.write
         writer.mode(mode).parquet(self.path(target))
 
     def append(self, target: str, rows: DataFrame) -> None:
@@ -324,28 +344,38 @@ def stage_and_append(warehouse, target: str, rows: DataFrame) -> DataFrame:
     return staged
 
 
-def date_bounded_target(
-    spec: LoadSpec, source: DataFrame, target: DataFrame, null_safe: bool = False
-) -> DataFrame:
-    """The part of a fact target that can match the source: the source's day range.
+def source_date_range(spec: LoadSpec, source: DataFrame):
+    """The least and greatest date a fact load's source maps to (None, None when none).
 
-    A fact key includes its date, so target rows of other days can never
-    match. The range is one aggregated row over the source's date column
-    (no de-duplication needed); the filter reaches the target's scan, where
-    date partitions outside it are skipped. Under NULL-safe matching, target
-    rows with a NULL date are kept too.
+    One aggregated row over the source's date column; no de-duplication needed.
     """
-    if "dimdateid" not in spec.keys:
-        return target
     day = dict(spec.columns)["dimdateid"]()
     lo, hi = source.agg(F.min(day), F.max(day)).first()
+    return lo, hi
+
+
+def bounded_target(warehouse, spec: LoadSpec, source: DataFrame, null_safe: bool = False) -> DataFrame:
+    """The part of a target that can match the source.
+
+    A fact key includes its date, so fact rows of other days never match;
+    the warehouse reads only the source's date range (its other months'
+    folders are skipped). Under NULL-safe matching, rows with a NULL date
+    are read too. Dimensions are read whole (their key columns only).
+    """
+    if "dimdateid" not in spec.keys:
+        return warehouse.read(spec.target)
+    lo, hi = source_date_range(spec, source)
     if lo is None:
-        in_range = F.lit(False)
-    else:
+        if not null_safe:
+            return empty_like(WAREHOUSE[spec.target], warehouse.spark)
+        return warehouse.read(spec.target).where(F.col("dimdateid").isNull())
+    try:
+        return warehouse.read(spec.target, lo, hi, with_null_dates=null_safe)
+    except TypeError:
+        # A warehouse that cannot bound its reads is filtered after the scan.
+        rows = warehouse.read(spec.target)
         in_range = F.col("dimdateid").between(F.lit(lo), F.lit(hi))
-    if null_safe:
-        in_range = in_range | F.col("dimdateid").isNull()
-    return target.where(in_range)
+        return rows.where(in_range | F.col("dimdateid").isNull() if null_safe else in_range)
 
 
 def run_load(warehouse, spec: LoadSpec, source: DataFrame, null_safe: bool = False) -> int:
@@ -355,7 +385,7 @@ def run_load(warehouse, spec: LoadSpec, source: DataFrame, null_safe: bool = Fal
     each date from one task; a load that stops midway therefore leaves each
     key complete or absent, and a rerun repairs it.
     """
-    target = date_bounded_target(spec, source, warehouse.read(spec.target), null_safe)
+    target = bounded_target(warehouse, spec, source, null_safe)
     rows = plan_load(spec, source, target, null_safe=null_safe)
     return stage_and_append(warehouse, spec.target, rows).count()
 

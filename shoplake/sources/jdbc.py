@@ -110,9 +110,13 @@ class JdbcWarehouse:
     def table(self, target: str) -> str:
         return f"{self.schema}.{target}"
 
-    def read(self, target: str) -> DataFrame:
-        """The target as the database holds it; the target must exist."""
+    def read(self, target: str, lo=None, hi=None, with_null_dates: bool = False) -> DataFrame:
+        """The target as the database holds it (the target must exist); for a fact,
+        optionally only the dates ``lo..hi`` (and NULL), a filter the database applies."""
         df = self.spark.read.format("jdbc").options(**read_options(self.conn, self.table(target))).load()
+        if lo is not None:
+            in_range = F.col("dimdateid").between(F.lit(lo), F.lit(hi))
+            df = df.where(in_range | F.col("dimdateid").isNull() if with_null_dates else in_range)
         return df.select([F.col(c).cast(WAREHOUSE[target][c].dataType) for c in WAREHOUSE[target].fieldNames()])
 
     def append(self, target: str, rows: DataFrame) -> None:

@@ -58,3 +58,22 @@ def test_reading_a_day_prunes_partitions(spark):
     ).text(lake.feed_bronze)
     plan = plan_of(read_landed_records(lake, ["2021-08-10"]))
     assert "PartitionFilters" in plan and "run_date" in plan.split("PartitionFilters")[1][:200]
+
+
+def test_fact_target_reads_only_the_source_months(spark, data_dir):
+    import datetime as dt
+
+    from shoplake.plans.warehouse import LOADS, ParquetWarehouse, bounded_target
+    from shoplake.schemas import OPERATIONAL
+    from shoplake.sources.tables import read_table
+
+    warehouse = ParquetWarehouse(spark, run_dir(spark, "test-months"))
+    warehouse.seed("factorder", read_table(spark, f"{data_dir}/sf0.001", "dwh_factorder"))
+    source = spark.createDataFrame(
+        [(1, 2, 3, 4, 1, "2021-03-05", dt.datetime(2021, 3, 5, 9))], OPERATIONAL["order_lines"]
+    )
+    target = bounded_target(warehouse, LOADS["factorder"], source)
+    plan = plan_of(target)
+    assert "PartitionFilters: [isnotnull(dimmonth" in plan
+    days = {r[0] for r in target.select("dimdateid").distinct().collect()}
+    assert days <= {dt.date(2021, 3, 5)}

@@ -85,16 +85,24 @@ def store_stratified_sample(
 
 
 def run_approx_daily_distinct_shoppers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct non-NULL shoppers per order date (0 when all lines are guests),
+    over the tables in ``tables_dir``."""
     return approx_daily_distinct_shoppers(ShopTables(spark, tables_dir).order_lines)
 
 
 def run_approx_quantity_percentiles_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median, 90th and 99th percentile of line quantity per store; each a quantity that occurs,
+    over the tables in ``tables_dir``."""
     return approx_quantity_percentiles_by_store(ShopTables(spark, tables_dir).order_lines)
 
 
 def run_approx_heavy_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products on at least 1% of all clean lines, with their line counts,
+    over the tables in ``tables_dir``."""
     return approx_heavy_products(ShopTables(spark, tables_dir).order_lines)
 
 
 def run_store_stratified_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A 1% sample of clean lines drawn independently within each store,
+    over the tables in ``tables_dir``."""
     return store_stratified_sample(ShopTables(spark, tables_dir).order_lines)

@@ -268,15 +268,21 @@ def run_order_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def run_product_code_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product rows whose aisle or department code is present but not a valid INT,
+    over the tables in ``tables_dir``."""
     return product_code_quarantine(ShopTables(spark, tables_dir).products)
 
 
 def run_orphan_fact_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per dimension, the ids on clean lines that their source table lacks, with line counts,
+    over the tables in ``tables_dir``."""
     t = ShopTables(spark, tables_dir)
     return orphan_fact_keys(t.order_lines, t.products, t.shoppers, t.stores)
 
 
 def run_reference_integrity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """References to lookup ids that do not exist, with the number of distinct rows holding each,
+    over the tables in ``tables_dir``."""
     t = ShopTables(spark, tables_dir)
     return reference_integrity_check(
         t.stores, t.shoppers, t.products, t.location_areas, t.store_types, t.aisles, t.departments
@@ -284,22 +290,31 @@ def run_reference_integrity_check(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def run_silver_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, distinct rows, exact repeats and conflicting first-column values of the
+    eight operational tables in ``tables_dir``."""
     t = ShopTables(spark, tables_dir)
     return silver_duplicate_report({name: t.table(name) for name in OPERATIONAL})
 
 
 def run_shopper_name_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shopper ids that likely denote one person: the same normalized name in the same area,
+    over the tables in ``tables_dir``."""
     return shopper_name_duplicates(ShopTables(spark, tables_dir).shoppers)
 
 
 def run_feed_response_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per requested date: fetches, final status, records of the latest fetch, days late,
+    over the tables in ``tables_dir``."""
     return feed_response_audit(ShopTables(spark, tables_dir).stock_feed)
 
 
 def run_feed_json_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per record of every successful feed body, over the tables in ``tables_dir``."""
     return parse_bodies(ShopTables(spark, tables_dir).stock_feed)
 
 
 def run_feed_unknown_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products the feed lists that the products table lacks, with the days listing them,
+    over the tables in ``tables_dir``."""
     t = ShopTables(spark, tables_dir)
     return feed_unknown_products(t.stock_feed, t.products)

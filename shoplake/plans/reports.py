@@ -474,63 +474,88 @@ def restock_lag_days(order_lines: DataFrame, stock_feed: DataFrame) -> DataFrame
 
 
 def run_daily_quantity_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines and total quantity (negative values included) per order date and store,
+    over the tables in ``tables_dir``."""
     return daily_quantity_by_store(ShopTables(spark, tables_dir).order_lines)
 
 
 def run_monthly_quantity_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total quantity per month and store location area, with the area's trimmed name,
+    over the tables in ``tables_dir``."""
     t = ShopTables(spark, tables_dir)
     return monthly_quantity_by_area(t.order_lines, t.stores, t.location_areas)
 
 
 def run_store_type_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each store type's total quantity and share of all quantity sold,
+    over the tables in ``tables_dir``."""
     t = ShopTables(spark, tables_dir)
     return store_type_share(t.order_lines, t.stores, t.store_types)
 
 
 def run_late_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per order date: lines, lines recorded on a later day, and the greatest delay in days,
+    over the tables in ``tables_dir``."""
     return late_order_lines(ShopTables(spark, tables_dir).order_lines)
 
 
 def run_top_products_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten products with the largest total quantity in each department,
+    over the tables in ``tables_dir``."""
     t = ShopTables(spark, tables_dir)
     return top_products_by_department(t.order_lines, t.products)
 
 
 def run_department_quantity_moving_average(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily quantity per department with its trailing seven-day mean, over ``tables_dir``."""
     t = ShopTables(spark, tables_dir)
     return department_quantity_moving_average(t.order_lines, t.products)
 
 
 def run_basket_size_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many orders hold each number of distinct products, over the tables in ``tables_dir``."""
     return basket_size_distribution(ShopTables(spark, tables_dir).order_lines)
 
 
 def run_shopper_order_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per shopper: orders, lines, total quantity, first and last order date,
+    over the tables in ``tables_dir``."""
     return shopper_order_summary(ShopTables(spark, tables_dir).order_lines)
 
 
 def run_monthly_active_shoppers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct shoppers, orders and guest orders per calendar month,
+    over the tables in ``tables_dir``."""
     return monthly_active_shoppers(ShopTables(spark, tables_dir).order_lines)
 
 
 def run_new_shoppers_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many shoppers place their first order on each day, over the tables in ``tables_dir``."""
     return new_shoppers_per_day(ShopTables(spark, tables_dir).order_lines)
 
 
 def run_repeat_purchase_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per shopper with two or more order days: the mean gap between consecutive days,
+    over the tables in ``tables_dir``."""
     return repeat_purchase_gap(ShopTables(spark, tables_dir).order_lines)
 
 
 def run_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shoppers by month of first order, and how many of them order in each later month,
+    over the tables in ``tables_dir``."""
     return cohort_retention(ShopTables(spark, tables_dir).order_lines)
 
 
 def run_top_shoppers_by_store_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five shoppers with the largest total quantity in each store location area,
+    over the tables in ``tables_dir``."""
     t = ShopTables(spark, tables_dir)
     return top_shoppers_by_store_area(t.order_lines, t.stores)
 
 
 def run_order_lines_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each clean line with the names of its product, aisle, department, shopper,
+    store area and store type, over the tables in ``tables_dir``."""
     t = ShopTables(spark, tables_dir)
     return order_lines_enriched(
         t.order_lines,
@@ -545,14 +570,20 @@ def run_order_lines_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_out_of_stock_days_per_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product: days listed out of stock, first and last such day, longest run,
+    over the tables in ``tables_dir``."""
     return out_of_stock_days_per_product(ShopTables(spark, tables_dir).stock_feed)
 
 
 def run_sales_on_stockout_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines and quantity of products on the days the feed listed them out of stock,
+    over the tables in ``tables_dir``."""
     t = ShopTables(spark, tables_dir)
     return sales_on_stockout_days(t.order_lines, t.stock_feed)
 
 
 def run_restock_lag_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each run of consecutive out-of-stock days, the days until the product's next sale,
+    over the tables in ``tables_dir``."""
     t = ShopTables(spark, tables_dir)
     return restock_lag_days(t.order_lines, t.stock_feed)

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
 
 from shoplake.schemas import OPERATIONAL, STOCK_FEED, WAREHOUSE
 from shoplake.session import run_dir

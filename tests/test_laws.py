@@ -87,3 +87,27 @@ def test_latest_copy_replaces_the_previous_one(spark):
     assert report.collect()[0]["rows_written"] == 3
     back = lake.read_latest("aisles", OPERATIONAL["aisles"])
     assert as_multiset(back.collect()) == as_multiset(second.collect())
+
+
+def test_daily_load_twice_appends_only_null_key_rows(spark, data_dir):
+    from shoplake.plans.warehouse import FACT_ORDER_KEYS, LOADS, TABLE_ORDER, plan_load
+
+    d = f"{data_dir}/odd"
+    lake = Lake(spark, run_dir(spark, "test-daily-twice"))
+    run_date = dt.date(2021, 10, 1)
+    jobs.snapshot_tables(spark, lambda name: read_table(spark, d, name), lake, run_date)
+    warehouse = ParquetWarehouse(spark, lake.warehouse_root)
+    first = {r["target"]: r["rows_appended"] for r in jobs.shop_daily_load(spark, lake, run_date, TABLE_ORDER, warehouse).collect()}
+    second = {r["target"]: r["rows_appended"] for r in jobs.shop_daily_load(spark, lake, run_date, TABLE_ORDER, warehouse).collect()}
+    assert len(first) == 9 and all(v > 0 for v in first.values())
+    lines = read_table(spark, d, "order_lines")
+    null_key = (
+        plan_load(LOADS["factorder"], lines, None)
+        .where(" or ".join(f"{k} is null" for k in FACT_ORDER_KEYS))
+        .count()
+    )
+    expected = {t: 0 for t in first}
+    expected["factorder"] = null_key
+    for name, spec_target in (("location_areas", "dimlocationarea"), ("aisles", "dimaisles")):
+        expected[spec_target] = read_table(spark, d, name).where(F.col(read_table(spark, d, name).columns[0]).isNull()).distinct().count()
+    assert second == expected

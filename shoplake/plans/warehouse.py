@@ -255,13 +255,16 @@ def fact_order_coverage_by_day(order_lines: DataFrame, factorder: DataFrame) ->
 # keeps folders few and large; the extra column exists only in storage.
 DATE_PARTITIONED = {"factorder": "dimdateid", "factoutofstock": "dimdateid"}
 MONTH_COLUMN = "dimmonth"
+# Within a month, rows are spread over tasks by this key part; rows that share
+# a whole key share it too, so each key is still written by a single task.
+SPREAD_BY = {"factorder": "dimorderid", "factoutofstock": "dimproductid"}
 class ParquetWarehouse:
     """Warehouse tables kept as Parquet folders below ``root``.
 
-    Facts are partitioned by the month of ``dimdateid``; each append writes a
-    month's new rows from one task, so every key is written (or not) as a
-    whole, and a read filtered by date (``where_dates``) skips the other
-    months' folders. A missing table reads as empty, but only when the folder
+    Facts are partitioned by the month of ``dimdateid``. An append spreads a
+    month's rows over tasks by one key part, so a large month is written in
+    parallel while every key is written (or not) by a single task; a read
+    bounded by dates (``read(target, lo, hi)``) skips the other months' folders. A missing table reads as empty, but only when the folder
     does not exist; any other read error fails, so a broken target can never
     look empty and be loaded again in full.
     """
@@ -303,7 +306,8 @@ class ParquetWarehouse:
         by = DATE_PARTITIONED.get(target)
         if by:
             rows = rows.withColumn(MONTH_COLUMN, F.trunc(by, "month"))
-            writer = rows.repartition(MONTH_COLUMN).write.partitionBy(MONTH_COLUMN)
+            spread = rows.repartition(MONTH_COLUMN, SPREAD_BY[target])
+            writer = spread.write.partitionBy(MONTH_COLUMN)
         else:
             writer = rows.write
         writer.mode(mode).parquet(self.path(target))
@@ -373,9 +377,8 @@ def bounded_target(warehouse, spec: LoadSpec, source: DataFrame, null_safe: bool
 def run_load(warehouse, spec: LoadSpec, source: DataFrame, null_safe: bool = False) -> int:
     """Append a load's new rows to its target; returns how many rows were appended.
 
-    Fact rows that share a key share its date, and the fact's append writes
-    each date from one task; a load that stops midway therefore leaves each
-    key complete or absent, and a rerun repairs it.
+    The fact's append writes all rows of a key from one task, so a load that
+    stops midway leaves each key complete or absent, and a rerun repairs it.
     """
     target = bounded_target(warehouse, spec, source, null_safe)
     rows = plan_load(spec, source, target, null_safe=null_safe)

@@ -155,6 +155,41 @@ def silver_duplicate_report(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, [duplicate_report(n, df) for n, df in tables.items()])
 
 
+def dimension_key_conflicts(tables: dict[str, DataFrame]) -> DataFrame:
+    """Source ids held by two or more distinct rows, per table: each would be
+    appended once per distinct row by an insert-only dimension load.
+
+    The first column of each table is its id; NULL ids are not listed (they
+    never match and are appended on every run anyway).
+    """
+    parts = []
+    for name, df in tables.items():
+        key = df.columns[0]
+        versions = (
+            df.distinct()
+            .where(F.col(key).isNotNull())
+            .groupBy(F.col(key).alias("id"))
+            .agg(F.count(F.lit(1)).alias("versions"))
+            .where(F.col("versions") >= 2)
+        )
+        parts.append(versions.select(F.lit(name).alias("table_name"), "id", "versions"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def fact_duplicate_keys(factorder: DataFrame) -> DataFrame:
+    """Five-part keys the order fact holds more than once (NULL equal to NULL).
+
+    Insert-only loads append a line with a NULL key part on every run, and
+    earlier reruns may have appended other lines twice; both show up here.
+    """
+    keys = ["dimorderid", "dimproductid", "dimclientid", "dimstoreid", "dimdateid"]
+    return (
+        factorder.groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .where(F.col("copies") >= 2)
+    )
+
+
 def normalize_name(c) -> F.Column:
     """Trimmed, inner white space collapsed to one blank, case folded; accents kept."""
     collapsed = F.regexp_replace(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""), r"(?U)\s+", " ")
@@ -318,3 +353,15 @@ def run_feed_unknown_products(spark: SparkSession, tables_dir: str) -> DataFrame
     over the tables in ``tables_dir``."""
     t = ShopTables(spark, tables_dir)
     return feed_unknown_products(t.stock_feed, t.products)
+
+
+def run_dimension_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids held by several distinct rows in the seven dimension sources in ``tables_dir``."""
+    t = ShopTables(spark, tables_dir)
+    names = ["location_areas", "aisles", "departments", "store_types", "stores", "shoppers", "products"]
+    return dimension_key_conflicts({n: t.table(n) for n in names})
+
+
+def run_fact_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five-part keys that ``dwh_factorder`` in ``tables_dir`` holds more than once."""
+    return fact_duplicate_keys(ShopTables(spark, tables_dir).dwh_factorder)

@@ -104,3 +104,25 @@ SELECT dimproductid AS product_id, count(DISTINCT dimdateid) AS days
 FROM pairs WHERE dimproductid IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM products p WHERE p.product_id = pairs.dimproductid)
 GROUP BY ALL"""
+
+
+def _versions(table: str, key: str) -> str:
+    return f"""SELECT '{table}' AS table_name, {key} AS id, count(*) AS versions
+FROM (SELECT DISTINCT * FROM {table}) d WHERE {key} IS NOT NULL GROUP BY {key} HAVING count(*) >= 2"""
+
+
+DIMENSION_KEY_CONFLICTS_SQL = "\nUNION ALL\n".join(
+    _versions(t, k)
+    for t, k in [
+        ("location_areas", "area_id"),
+        ("aisles", "aisle_id"),
+        ("departments", "department_id"),
+        ("store_types", "store_type_id"),
+        ("stores", "store_id"),
+        ("shoppers", "id"),
+        ("products", "product_id"),
+    ]
+)
+
+FACT_DUPLICATE_KEYS_SQL = """SELECT dimorderid, dimproductid, dimclientid, dimstoreid, dimdateid, count(*) AS copies
+FROM dwh_factorder GROUP BY ALL HAVING count(*) >= 2"""

@@ -52,6 +52,8 @@ CASES = [
     (quality.run_feed_json_parse, quality_sql.FEED_JSON_PARSE_SQL),
     (quality.run_feed_response_audit, quality_sql.FEED_RESPONSE_AUDIT_SQL),
     (quality.run_feed_unknown_products, quality_sql.FEED_UNKNOWN_PRODUCTS_SQL),
+    (quality.run_dimension_key_conflicts, quality_sql.DIMENSION_KEY_CONFLICTS_SQL),
+    (quality.run_fact_duplicate_keys, quality_sql.FACT_DUPLICATE_KEYS_SQL),
 ]
 
 

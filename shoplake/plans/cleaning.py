@@ -18,6 +18,9 @@ from shoplake.functions import parse_day, parse_int_code
 from shoplake.operators import distinct_rows
 
 
+CLEAN_MARKER = "order_day"
+
+
 def clean_order_lines(
     order_lines: DataFrame, cluster_by: Sequence[str] | None = None
 ) -> DataFrame:
@@ -26,7 +29,14 @@ def clean_order_lines(
     ``cluster_by`` (for instance ``["order_id"]``) partitions the rows on
     those columns for the de-duplication, so a following grouping on them
     needs no second shuffle.
+
+    Lines that are already clean (they carry ``order_day``, as this function's
+    output does) are returned as they are. A pipeline therefore cleans once,
+    for instance into a table of clean lines, and passes that to every
+    report, instead of de-duplicating the whole table again per report.
     """
+    if CLEAN_MARKER in order_lines.columns:
+        return order_lines
     # The date is parsed once; it is a function of order_date, so carrying it
     # through the de-duplication does not change which rows are distinct.
     usable = (

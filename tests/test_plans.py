@@ -77,3 +77,16 @@ def test_fact_target_reads_only_the_source_months(spark, data_dir):
     assert "PartitionFilters: [isnotnull(dimmonth" in plan
     days = {r[0] for r in target.select("dimdateid").distinct().collect()}
     assert days <= {dt.date(2021, 3, 5)}
+
+
+def test_clean_lines_are_not_cleaned_twice(spark, data_dir):
+    from shoplake.plans.cleaning import clean_order_lines
+    from shoplake.sources.tables import read_table
+
+    lines = read_table(spark, f"{data_dir}/odd", "order_lines")
+    clean = clean_order_lines(lines)
+    assert clean_order_lines(clean) is clean
+    once = reports.daily_quantity_by_store(clean)
+    assert sorted(map(tuple, once.collect())) == sorted(
+        map(tuple, reports.daily_quantity_by_store(lines).collect())
+    )

@@ -31,7 +31,7 @@ def clean_order_lines(
     needs no second shuffle.
 
     Lines that are already clean (they carry ``order_day``, as this function's
-    output does) are returned as they are. A pipeline therefore cleans once,
+    output does) are returned as they are. A job therefore cleans once,
     for instance into a table of clean lines, and passes that to every
     report, instead of de-duplicating the whole table again per report.
     """

@@ -111,3 +111,24 @@ def test_daily_load_twice_appends_only_null_key_rows(spark, data_dir):
     for name, spec_target in (("location_areas", "dimlocationarea"), ("aisles", "dimaisles")):
         expected[spec_target] = read_table(spark, d, name).where(F.col(read_table(spark, d, name).columns[0]).isNull()).distinct().count()
     assert second == expected
+
+
+def test_daily_load_report_counts_each_load(spark, data_dir):
+    from shoplake.plans import lake_runs
+
+    d = f"{data_dir}/sf0.001"
+    report = {r["target"]: r["rows_appended"] for r in lake_runs.shop_daily_load(spark, d).collect()}
+    expected = {
+        "dimlocationarea": loads.load_dim_location_area,
+        "dimaisles": loads.load_dim_aisle,
+        "dimclient": loads.load_dim_client,
+        "dimstoretype": loads.load_dim_store_type,
+        "dimstore": loads.load_dim_store,
+        "dimdepartment": loads.load_dim_department,
+        "dimproduct": loads.load_dim_product,
+        "dimorder": loads.load_dim_order,
+        "factorder": loads.load_fact_order,
+    }
+    assert report == {target: query(spark, d).count() for target, query in expected.items()}
+    by_name = {r["target"]: r["rows_appended"] for r in lake_runs.load_by_table_name(spark, d).collect()}
+    assert by_name == {"dimorder": report["dimorder"], "factorder": report["factorder"]}

@@ -48,14 +48,22 @@ def materialize(df, purpose: str):
 
     The result's lineage starts at those files: steps that pass over it many
     times (model training) compute its plan once, and a lost executor costs
-    a re-read of files, not a recomputation from the raw tables.
+    a re-read of files, not a recomputation from the raw tables. The files go
+    when the application ends.
     """
     spark = df.sparkSession
     path = run_dir(spark, purpose)
     df.write.parquet(path)
+    _delete_at_exit(spark, path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def _delete_at_exit(spark: SparkSession, path: str) -> None:
+    """Have the file system drop ``path``, which this run made, when the application ends."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(target)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Point Spark's own checkpoints (``DataFrame.checkpoint``) at the shared folder."""
     folder = shared_dir(spark)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import byte_pairs, host_rules, mixing, shards
+from shoplake.llm import byte_pairs, fingerprints, host_rules, mixing, shards
 from shoplake.llm import personal_data as pii
 
 SHARDS = 8
@@ -72,3 +72,17 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(pii.span_list(F.col("exact")).cast("binary"), 256).alias("base_sha256"),
         pii.span_list(F.col("spans")).alias("spans"),
     )
+
+
+def syncmer_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's fingerprint, compared with an edited copy and with the next document."""
+    compared = fingerprints.compare_neighbours(documents(spark, tables_dir), ["doc_id"])
+    return compared.select(
+        "doc_id",
+        F.length("text").cast("long").alias("n_chars"),
+        F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+        "fingerprint",
+        "edited_fingerprint",
+        "near_edited",
+        "near_next",
+    )

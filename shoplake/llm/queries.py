@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import byte_pairs, fingerprints, host_rules, mixing, shards
+from shoplake.llm import byte_pairs, fingerprints, host_rules, mixing, shards, similar_texts
 from shoplake.llm import personal_data as pii
 
 SHARDS = 8
@@ -86,3 +86,8 @@ def syncmer_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
         "near_edited",
         "near_next",
     )
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's class of near copies, and the number of texts its own is similar to."""
+    return similar_texts.similar_texts(documents(spark, tables_dir), ["doc_id"])

@@ -7,7 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import byte_pairs, fingerprints, host_rules, mixing, shards, similar_texts
+from shoplake.llm import (
+    byte_pairs,
+    fingerprints,
+    host_rules,
+    mixing,
+    shards,
+    similar_texts,
+    suffix_tree_model,
+)
 from shoplake.llm import personal_data as pii
 
 SHARDS = 8
@@ -91,3 +99,8 @@ def syncmer_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's class of near copies, and the number of texts its own is similar to."""
     return similar_texts.similar_texts(documents(spark, tables_dir), ["doc_id"])
+
+
+def suffix_tree_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's log probability by word counts and by the suffix tree."""
+    return suffix_tree_model.score_texts(documents(spark, tables_dir), ["doc_id"])

@@ -12,6 +12,7 @@ from shoplake.llm import (
     fingerprints,
     host_rules,
     mixing,
+    repeated_bytes,
     shards,
     similar_texts,
     suffix_tree_model,
@@ -104,3 +105,8 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def suffix_tree_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's log probability by word counts and by the suffix tree."""
     return suffix_tree_model.score_texts(documents(spark, tables_dir), ["doc_id"])
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document is left without passages that stand elsewhere too."""
+    return repeated_bytes.remove_repeats(documents(spark, tables_dir), ["doc_id"]).drop("kept")

@@ -11,6 +11,7 @@ from shoplake.llm import (
     byte_pairs,
     fingerprints,
     host_rules,
+    html_blocks,
     mixing,
     repeated_bytes,
     shards,
@@ -110,3 +111,10 @@ def suffix_tree_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document is left without passages that stand elsewhere too."""
     return repeated_bytes.remove_repeats(documents(spark, tables_dir), ["doc_id"]).drop("kept")
+
+
+def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = spark.read.parquet(f"{tables_dir.rstrip('/')}/pages.parquet")
+    texts = html_blocks.extract_main_text(pages.select("page_id", "url", "html"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))

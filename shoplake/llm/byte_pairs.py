@@ -16,6 +16,7 @@ from __future__ import annotations
 import hashlib
 import json
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -29,8 +30,12 @@ from shoplake.session import ship_package
 
 #: White space beyond ASCII, whose last bytes look like those of letters: such texts stay whole.
 WIDE_SPACE = re.compile("[\x1c-\x1f\x85\xa0  -     　]")
-#: Fragments a worker remembers, about 100 MB; then it starts anew.
-REMEMBERED = 500_000
+#: How the tokenizer splits a text before it merges.
+SPLIT = (
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+)
+#: Fragments a worker remembers, about 40 MB; then it starts anew.
+REMEMBERED = 200_000
 
 
 def byte_of_symbol() -> dict[str, int]:
@@ -41,19 +46,26 @@ def byte_of_symbol() -> dict[str, int]:
 
 
 class BytePairCodec:
-    """Encodes texts to ids and ids to texts with one vocabulary (a tokenizer's JSON as a string)."""
+    """Encodes texts to ids and ids to texts with one vocabulary (a tokenizer's JSON as a string).
 
-    def __init__(self, tokenizer_json: str):
-        from tokenizers import Tokenizer
+    The vocabulary must be byte-level, with ids in the order of its merges.
+    """
 
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+    def __init__(self, tokenizer_json: str):
+        from tiktoken import Encoding
+
+        parts = json.loads(tokenizer_json)
+        special = {t["content"]: t["id"] for t in parts["added_tokens"]}
+        vocab = {t: i for t, i in parts["model"]["vocab"].items() if t not in special}
+        merged = [m if isinstance(m, str) else " ".join(m) for m in parts["model"]["merges"]]
+        order = [vocab[m.replace(" ", "")] for m in merged]
+        if order != sorted(order) or (order and order[0] < 256):
+            raise ValueError("the vocabulary's ids must follow the order of its merges")
         symbols = byte_of_symbol()
-        self.bytes_of: dict[int, bytes] = {}
-        for token, i in self.tokenizer.get_vocab(with_added_tokens=True).items():
-            known = all(c in symbols for c in token)
-            self.bytes_of[i] = bytes(symbols[c] for c in token) if known else token.encode()
+        ranks = {bytes(symbols[c] for c in token): i for token, i in vocab.items()}
+        self.pieces = Encoding("byte pairs", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+        self.bytes_of = {i: token for token, i in ranks.items()}
+        self.bytes_of |= {i: token.encode() for token, i in special.items()}
         self.may_join = np.zeros((256, 256), bool)
         for token in self.bytes_of.values():
             pair = np.frombuffer(token, np.uint8)
@@ -78,11 +90,9 @@ class BytePairCodec:
         split = [self.fragments(t) for t in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = list({f for fragments in split for f in fragments if f not in self.known})
-        found = self.tokenizer.encode_batch_fast([f.decode() for f in new], add_special_tokens=False)
-        self.known.update(
-            (f, np.array(e.ids, np.int32).tobytes()) for f, e in zip(new, found, strict=True)
-        )
+        for f in {f for fragments in split for f in fragments if f not in self.known}:
+            ids = self.pieces.encode(f.decode(), allowed_special="all")
+            self.known[f] = array("i", ids).tobytes()
         ids = [b"".join(map(self.known.__getitem__, fragments)) for fragments in split]
         ends = np.cumsum([0, *(len(x) // 4 for x in ids)])
         return np.frombuffer(b"".join(ids), np.int32), ends
@@ -103,7 +113,6 @@ class _Vocabulary:
     def __init__(self, spark, path: str):
         with open(path, encoding="utf-8") as file:
             text = file.read()
-        json.loads(text)
         self.digest = hashlib.sha256(text.encode()).hexdigest()
         self.shared = spark.sparkContext.broadcast({"json": text})
 
@@ -130,8 +139,8 @@ def encode_texts(docs: DataFrame, tokenizer: str, text: str = "text", ids: str =
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = vocabulary.codec()
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
+            for start in range(0, batch.num_rows, 250):
+                part = batch.slice(start, 250)
                 found, ends = codec.encode([t or "" for t in part.column(at).to_pylist()])
                 column = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(found))
                 yield pa.RecordBatch.from_arrays([*part.columns, column], [*part.schema.names, ids])
@@ -156,8 +165,8 @@ def decode_ids(encoded: DataFrame, tokenizer: str, ids: str = "ids", text: str =
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = vocabulary.codec()
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
+            for start in range(0, batch.num_rows, 250):
+                part = batch.slice(start, 250)
                 texts = [codec.decode(x or []) for x in part.column(at).to_pylist()]
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns, pa.array(texts, pa.string())], [*part.schema.names, text]

@@ -77,6 +77,10 @@ class SuffixTree:
     added: list[np.ndarray] = field(default_factory=list)
     #: By context length less one: the share that the context leaves to the shorter one.
     left: list[np.ndarray] = field(default_factory=list)
+    #: For the longest runs so far: the place of the run without its first word, and the chance of
+    #: the last word after the others.
+    suffixes: np.ndarray | None = None
+    chances: np.ndarray | None = None
 
     def single(self, counts: np.ndarray) -> np.ndarray:
         return (counts + 1) / (self.total + self.distinct + 1)
@@ -111,22 +115,22 @@ class SuffixTree:
         order = np.argsort(keys)
         self.keys.append(keys[order])
         self.counts.append(counts[order])
-        self._suffixes = getattr(self, "_suffixes", [np.zeros(len(self.words), np.int64)])
-        self._chance = getattr(self, "_chance", [self.single(self.counts[0])])
+        if self.chances is None:
+            self.chances = self.single(self.counts[0])
         context, last = self.keys[-1] >> 32, self.keys[-1] & 0xFFFFFFFF
         if len(self.keys) == 1:
             suffix = last
         else:
-            suffix = _find(self.keys[-2], self._suffixes[-1][context] << 32 | last)
-        shorter = self._chance[-1][suffix]
+            suffix = _find(self.keys[-2], self.suffixes[context] << 32 | last)
+        shorter = self.chances[suffix]
         seen, base = self.counts[-1], self.counts[-2][context]
         gain = seen * np.log2(np.maximum(seen / base, 1e-300) / shorter)
         added = np.where(gain > MIN_GAIN, (seen - DISCOUNT) / base, 0.0)
         left = 1 - np.bincount(context, added, len(self.counts[-2]))
         self.added.append(added)
         self.left.append(np.maximum(left, 1e-9))
-        self._suffixes.append(suffix)
-        self._chance.append(added + self.left[-1][context] * shorter)
+        self.suffixes = suffix
+        self.chances = added + self.left[-1][context] * shorter
 
     def log_chances(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """log10 of each token's chance on its own, and in its context; rare words count as 1."""

@@ -227,11 +227,16 @@ def similar_texts(docs: DataFrame, keep: list[str], key: str = "doc_id", text: s
 
 def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs``, without all but the one with the least key of each class."""
-    row = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), key, text)
-    classed = similar_texts(row, ["row"], key, text).select(
-        "row", "class_id", F.monotonically_increasing_id().alias("place")
+    placed = materialize(
+        docs.select(
+            F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
+            F.monotonically_increasing_id().alias("place"),
+        ),
+        "placed-documents",
+    )
+    texts = placed.select(
+        "place", F.col(f"row.`{key}`").alias("key"), F.col(f"row.`{text}`").alias("text")
     )
-    classed = materialize(classed, "classed-documents")
-    order = F.struct(F.col(f"row.`{key}`").alias("key"), "place")
-    first = classed.groupBy("class_id").agg(F.min(order).alias("first")).select("first.place")
-    return classed.join(first, "place").select("row.*")
+    classed = similar_texts(texts, ["place", "key"], "key", "text")
+    first = classed.groupBy("class_id").agg(F.min(F.struct("key", "place")).alias("first"))
+    return placed.join(first.select("first.place"), "place").select("row.*")

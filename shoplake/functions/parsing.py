@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 # A calendar date written YYYY-M-D (one- or two-digit month and day), alone or
 # followed by a blank or 'T' and anything else (a time of day).
-DAY_TEXT = r"(?s)^(\d{4}-\d{1,2}-\d{1,2})(?:[ T].*)?$"
+DAY_TEXT = r"(?s)^(\d{4}-\d{1,2}-\d{1,2})(?:[ T].*)?\z"
 
 # An optional sign and decimal digits, nothing else.
-SIGNED_DIGITS = r"^[+-]?\d+$"
+SIGNED_DIGITS = r"^[+-]?\d+\z"
 
 
 def _col(c: Column | str) -> Column:

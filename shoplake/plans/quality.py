@@ -365,3 +365,69 @@ def run_dimension_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFra
 def run_fact_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five-part keys that ``dwh_factorder`` in ``tables_dir`` holds more than once."""
     return fact_duplicate_keys(ShopTables(spark, tables_dir).dwh_factorder)
+
+
+def attribute_drift(sources: dict[str, DataFrame], held: dict[str, DataFrame]) -> DataFrame:
+    """Ids whose attributes differ between the sources and the insert-only dimensions.
+
+    Both map a dimension's name to its rows with the dimension's columns. One row per dimension, id
+    and attribute for which the id is on both sides and the sets of distinct values differ; NULL is
+    a value.
+    """
+    sides = None
+    for side, tables in (("source", sources), ("held", held)):
+        for dimension, rows in tables.items():
+            values = F.explode(
+                F.array(
+                    *[
+                        F.struct(F.lit(c).alias("attribute"), F.col(c).cast("string").alias("value"))
+                        for c in rows.columns
+                        if c != "id"
+                    ]
+                )
+            )
+            part = rows.where("id is not null").select(
+                F.lit(side).alias("side"), F.lit(dimension).alias("dimension"), "id", values.alias("a")
+            )
+            sides = part if sides is None else sides.unionByName(part)
+
+    def seen(side: str):
+        # A struct around the value keeps NULL in the set.
+        return F.sort_array(F.collect_set(F.when(F.col("side") == side, F.struct("a.value"))))
+
+    both = sides.groupBy("dimension", "id", "a.attribute").agg(
+        seen("source").alias("source_values"), seen("held").alias("held_values")
+    )
+    differing = both.where(
+        (F.size("source_values") > 0)
+        & (F.size("held_values") > 0)
+        & (F.col("source_values") != F.col("held_values"))
+    )
+    return differing.select(
+        "dimension", "id", "attribute", F.col("source_values.value").alias("source_values"),
+        F.col("held_values.value").alias("held_values"),
+    )
+
+
+def run_dimension_attribute_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Changed attributes that the insert-only dimensions never took over,
+    over the tables in ``tables_dir``."""
+    from shoplake.plans.warehouse import LOADS
+    from shoplake.schemas import WAREHOUSE
+    from shoplake.sources.tables import table_path
+
+    names = spark.read.parquet(table_path(tables_dir, "dwh_dimnames"))
+    held = {
+        dimension: names.where(F.col("dimension") == dimension).select(
+            F.col(key).alias("id"), F.col("name").alias(WAREHOUSE[dimension].fieldNames()[1])
+        )
+        for dimension, key in (
+            ("dimlocationarea", "dimlocationareaid"), ("dimaisles", "dimaisleid"),
+            ("dimdepartment", "dimdepartmentid"), ("dimstoretype", "dimstoretypeid"),
+        )
+    }
+    for dimension in ("dimstore", "dimclient", "dimproduct"):
+        held[dimension] = spark.read.parquet(table_path(tables_dir, f"dwh_{dimension}"))
+    t = ShopTables(spark, tables_dir)
+    sources = {d: LOADS[d].conform(t.table(LOADS[d].source)) for d in held}
+    return attribute_drift(sources, held)

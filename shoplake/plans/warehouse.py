@@ -264,9 +264,10 @@ class ParquetWarehouse:
     Facts are partitioned by the month of ``dimdateid``. An append spreads a
     month's rows over tasks by one key part, so a large month is written in
     parallel while every key is written (or not) by a single task; a read
-    bounded by dates (``read(target, lo, hi)``) skips the other months' folders. A missing table reads as empty, but only when the folder
-    does not exist; any other read error fails, so a broken target can never
-    look empty and be loaded again in full.
+    of some months (``read(target, months)``) skips the other months' folders.
+    A missing table reads as empty, but only when the folder does not exist;
+    any other read error fails, so a broken target can never look empty and be
+    loaded again in full.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -286,19 +287,15 @@ class ParquetWarehouse:
             schema = T.StructType(schema.fields + [T.StructField(MONTH_COLUMN, T.DateType())])
         return self.spark.read.schema(schema).parquet(self.path(target))
 
-    def read(self, target: str, lo=None, hi=None, with_null_dates: bool = False) -> DataFrame:
-        """The target's rows; for a fact, optionally only the dates ``lo..hi`` (and NULL)."""
+    def read(self, target: str, months=None, with_null_dates: bool = False) -> DataFrame:
+        """The target's rows; for a fact, optionally only some months (their first days), and NULL."""
         schema = WAREHOUSE[target]
         if not path_exists(self.spark, self.path(target)):
             return empty_like(schema, self.spark)
         df = self._stored(target)
-        by = DATE_PARTITIONED.get(target)
-        if by and lo is not None:
-            month = F.col(MONTH_COLUMN).between(F.lit(lo).cast("date"), F.lit(hi).cast("date"))
-            in_range = month & F.col(by).between(F.lit(lo), F.lit(hi))
-            if with_null_dates:
-                in_range = in_range | F.col(MONTH_COLUMN).isNull()
-            df = df.where(in_range)
+        if target in DATE_PARTITIONED and months is not None:
+            wanted = F.col(MONTH_COLUMN).isin(months)
+            df = df.where(wanted | F.col(MONTH_COLUMN).isNull() if with_null_dates else wanted)
         return df.select(schema.fieldNames())
 
     def _write(self, target: str, rows: DataFrame, mode: str) -> None:
@@ -340,49 +337,40 @@ def stage_and_append(warehouse, target: str, rows: DataFrame) -> DataFrame:
     return staged
 
 
-def source_date_range(spec: LoadSpec, source: DataFrame):
-    """The least and greatest date a fact load's source maps to (None, None when none).
-
-    One aggregated row over the source's date column; no de-duplication needed.
-    """
+def source_months(spec: LoadSpec, source: DataFrame) -> list:
+    """The first days of the months that a fact load's source has dates in: one row per month."""
     day = dict(spec.columns)["dimdateid"]()
-    lo, hi = source.agg(F.min(day), F.max(day)).first()
-    return lo, hi
+    months = source.select(F.trunc(day, "month").alias("month")).where("month is not null")
+    return sorted(r["month"] for r in months.distinct().collect())
 
 
 def bounded_target(warehouse, spec: LoadSpec, source: DataFrame, null_safe: bool = False) -> DataFrame:
     """The part of a target that can match the source.
 
     A fact key includes its date, so fact rows of other days never match;
-    the warehouse reads only the source's date range (its other months'
-    folders are skipped). Under NULL-safe matching, rows with a NULL date
-    are read too. Dimensions are read whole (their key columns only).
+    the warehouse reads only the months that the source has lines in, so one
+    very old line adds one month. Under NULL-safe matching, rows with a NULL
+    date are read too. Dimensions are read whole (their key columns only).
     """
     if "dimdateid" not in spec.keys:
         return warehouse.read(spec.target)
-    lo, hi = source_date_range(spec, source)
-    if lo is None:
-        if not null_safe:
-            return empty_like(WAREHOUSE[spec.target], warehouse.spark)
-        return warehouse.read(spec.target).where(F.col("dimdateid").isNull())
-    try:
-        return warehouse.read(spec.target, lo, hi, with_null_dates=null_safe)
-    except TypeError:
-        # A warehouse that cannot bound its reads is filtered after the scan.
-        rows = warehouse.read(spec.target)
-        in_range = F.col("dimdateid").between(F.lit(lo), F.lit(hi))
-        return rows.where(in_range | F.col("dimdateid").isNull() if null_safe else in_range)
+    return warehouse.read(spec.target, source_months(spec, source), with_null_dates=null_safe)
 
 
-def run_load(warehouse, spec: LoadSpec, source: DataFrame, null_safe: bool = False) -> int:
-    """Append a load's new rows to its target; returns how many rows were appended.
+def append_new_rows(warehouse, spec: LoadSpec, source: DataFrame, null_safe: bool = False) -> DataFrame:
+    """Append a load's new rows to its target; returns the appended rows.
 
     The fact's append writes all rows of a key from one task, so a load that
     stops midway leaves each key complete or absent, and a rerun repairs it.
     """
     target = bounded_target(warehouse, spec, source, null_safe)
     rows = plan_load(spec, source, target, null_safe=null_safe)
-    return stage_and_append(warehouse, spec.target, rows).count()
+    return stage_and_append(warehouse, spec.target, rows)
+
+
+def run_load(warehouse, spec: LoadSpec, source: DataFrame, null_safe: bool = False) -> int:
+    """Append a load's new rows to its target; returns how many rows were appended."""
+    return append_new_rows(warehouse, spec, source, null_safe).count()
 
 
 def warn_unknown_table(name: str) -> None:

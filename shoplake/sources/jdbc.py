@@ -11,6 +11,7 @@ each key complete or absent, which a rerun repairs.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -110,13 +111,17 @@ class JdbcWarehouse:
     def table(self, target: str) -> str:
         return f"{self.schema}.{target}"
 
-    def read(self, target: str, lo=None, hi=None, with_null_dates: bool = False) -> DataFrame:
-        """The target as the database holds it (the target must exist); for a fact,
-        optionally only the dates ``lo..hi`` (and NULL), a filter the database applies."""
+    def read(self, target: str, months=None, with_null_dates: bool = False) -> DataFrame:
+        """The target as the database holds it (the target must exist); for a fact, optionally
+        only some months (their first days), and NULL: a filter that the database applies."""
         df = self.spark.read.format("jdbc").options(**read_options(self.conn, self.table(target))).load()
-        if lo is not None:
-            in_range = F.col("dimdateid").between(F.lit(lo), F.lit(hi))
-            df = df.where(in_range | F.col("dimdateid").isNull() if with_null_dates else in_range)
+        if months is not None:
+            day = F.col("dimdateid")
+            wanted = day.isNull() if with_null_dates else F.lit(False)
+            for month in months:
+                following = (month + dt.timedelta(days=32)).replace(day=1)
+                wanted = wanted | ((day >= F.lit(month)) & (day < F.lit(following)))
+            df = df.where(wanted)
         return df.select([F.col(c).cast(WAREHOUSE[target][c].dataType) for c in WAREHOUSE[target].fieldNames()])
 
     def append(self, target: str, rows: DataFrame) -> None:

@@ -9,8 +9,11 @@ import pytest
 
 from shoplake.plans import loads, reports
 from shoplake.plans.feed_jobs import read_landed_records
+from shoplake.plans.warehouse import LOADS, plan_load
 from shoplake.session import run_dir
 from shoplake.sources.lake import Lake
+from shoplake.sources.tables import ShopTables
+
 
 
 def plan_of(df) -> str:
@@ -21,7 +24,8 @@ def plan_of(df) -> str:
 
 
 def test_fact_load_is_an_anti_join_reading_target_keys_only(spark, data_dir):
-    plan = plan_of(loads.load_fact_order(spark, f"{data_dir}/sf0.001"))
+    tables = ShopTables(spark, f"{data_dir}/sf0.001")
+    plan = plan_of(plan_load(LOADS["factorder"], tables.order_lines, tables.dwh_factorder))
     assert "LeftAnti" in plan
     target_scan = [line for line in plan.split("\n") if "ReadSchema" in line and "dimorderid" in line]
     assert target_scan and "quantity" not in target_scan[0]
@@ -60,23 +64,46 @@ def test_reading_a_day_prunes_partitions(spark):
     assert "PartitionFilters" in plan and "run_date" in plan.split("PartitionFilters")[1][:200]
 
 
-def test_fact_target_reads_only_the_source_months(spark, data_dir):
+def test_fact_target_reads_only_the_source_months(spark):
     import datetime as dt
 
     from shoplake.plans.warehouse import LOADS, ParquetWarehouse, bounded_target
-    from shoplake.schemas import OPERATIONAL
-    from shoplake.sources.tables import read_table
+    from shoplake.schemas import OPERATIONAL, WAREHOUSE
 
     warehouse = ParquetWarehouse(spark, run_dir(spark, "test-months"))
-    warehouse.seed("factorder", read_table(spark, f"{data_dir}/sf0.001", "dwh_factorder"))
+    held = [
+        (1, 2, 3, 4, dt.date(2021, 3, 5), 1),
+        (1, 2, 3, 4, dt.date(2021, 4, 5), 1),
+        (1, 2, 3, 4, dt.date(2021, 1, 31), 1),
+    ]
+    schema = "dimorderid long, dimproductid long, dimclientid long, dimstoreid long, dimdateid date, quantity int"
+    rows = spark.createDataFrame(held, schema).select(WAREHOUSE["factorder"].fieldNames())
+    warehouse.seed("factorder", rows)
     source = spark.createDataFrame(
-        [(1, 2, 3, 4, 1, "2021-03-05", dt.datetime(2021, 3, 5, 9))], OPERATIONAL["order_lines"]
+        [
+            (1, 2, 3, 4, 1, "2021-03-15", dt.datetime(2021, 3, 15, 9)),
+            (1, 2, 3, 4, 1, "2021-01-02", dt.datetime(2021, 3, 15, 9)),
+        ],
+        OPERATIONAL["order_lines"],
     )
     target = bounded_target(warehouse, LOADS["factorder"], source)
-    plan = plan_of(target)
-    assert "PartitionFilters: [isnotnull(dimmonth" in plan
+    assert "PartitionFilters: [dimmonth" in plan_of(target)
     days = {r[0] for r in target.select("dimdateid").distinct().collect()}
-    assert days <= {dt.date(2021, 3, 5)}
+    assert days == {dt.date(2021, 3, 5), dt.date(2021, 1, 31)}
+
+
+def test_a_batch_from_mid_month_is_appended_once(spark):
+    import datetime as dt
+
+    from shoplake.plans.warehouse import LOADS, ParquetWarehouse, run_load
+    from shoplake.schemas import OPERATIONAL
+
+    warehouse = ParquetWarehouse(spark, run_dir(spark, "test-twice"))
+    source = spark.createDataFrame(
+        [(i, 2, 3, 4, 1, f"2021-03-{15 + i}", dt.datetime(2021, 3, 15, 9)) for i in range(2)],
+        OPERATIONAL["order_lines"],
+    )
+    assert [run_load(warehouse, LOADS["factorder"], source) for _ in range(2)] == [2, 0]
 
 
 def test_clean_lines_are_not_cleaned_twice(spark, data_dir):

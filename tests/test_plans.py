@@ -7,7 +7,7 @@ import io
 
 import pytest
 
-from shoplake.plans import loads, reports
+from shoplake.plans import reports
 from shoplake.plans.feed_jobs import read_landed_records
 from shoplake.plans.warehouse import LOADS, plan_load
 from shoplake.session import run_dir
@@ -15,7 +15,6 @@ from shoplake.sources.lake import Lake
 from shoplake.sources.tables import ShopTables
 
 
-
 def plan_of(df) -> str:
     out = io.StringIO()
     with contextlib.redirect_stdout(out):

@@ -3,196 +3,104 @@
 Clean order lines arrive in the order they were recorded. A line counts
 when it was recorded before midnight at the start of the eighth day after
 its order date (at most seven whole days late); later lines are counted
-apart as dropped. Running totals per (order date, store) live in streaming
-state (``applyInPandasWithState``) and are emitted on every change; when
-the watermark on ``created_at`` passes a day's cutoff, its final totals are
-emitted and its state is released, so state holds only the days that can
-still change.
+apart as dropped. Every line is either counted or reported as dropped,
+however far behind the newest line it arrives.
+
+Each micro-batch keeps its new lines in folders by the day they were recorded,
+and writes one sum per (order date, store). An exact repeat was recorded on
+the same day as the line it repeats, so a batch compares its lines only with
+the kept lines of its own recorded days. Totals are the sums added up on
+reading. Nothing else is held between batches: once a day's cutoff has passed,
+its sums are final and no later batch reads them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shoplake.functions import parse_day
+from shoplake.operators import new_rows
 from shoplake.schemas import OPERATIONAL
-from shoplake.session import ship_package
 from shoplake.streaming.sinks import BatchFolderSink
 
 DAYS_LATE = 7
-ARRIVAL_DELAY = "1 day"
-
-# Stores are spread over this many state groups per order date, so one
-# Python call updates a whole group of stores with vectorized pandas code.
-STORE_BUCKETS = 8
 
-EMITTED = T.StructType(
+LINES = OPERATIONAL["order_lines"]
+TOTALS = T.StructType(
     [
         T.StructField("order_date", T.DateType()),
         T.StructField("store_id", T.LongType()),
         T.StructField("lines", T.LongType()),
         T.StructField("quantity", T.LongType()),
-        T.StructField("final", T.BooleanType()),
-        T.StructField("dropped_lines", T.LongType()),
-    ]
-)
-STATE = T.StructType(
-    [
-        T.StructField("store_ids", T.ArrayType(T.LongType())),
-        T.StructField("lines", T.ArrayType(T.LongType())),
-        T.StructField("quantity", T.ArrayType(T.LongType())),
-        T.StructField("cutoff_ms", T.LongType()),
     ]
 )
-TOTALS = T.StructType(EMITTED.fields[:5])
-DROPPED = T.StructType([EMITTED.fields[5]])
-
-
-def _rows(order_date, totals: pd.DataFrame, final: bool, dropped: int) -> pd.DataFrame:
-    """Emitted rows: one per store of ``totals``, plus one store-less row counting dropped lines."""
-    n = len(totals)
-    store_ids = list(totals["store_id"].astype("int64")) + ([None] if dropped else [])
-    lines = list(totals["lines"].astype("int64")) + ([0] if dropped else [])
-    quantity = list(totals["quantity"].astype("int64")) + ([0] if dropped else [])
-    m = len(store_ids)
-    return pd.DataFrame(
-        {
-            "order_date": pd.Series([order_date] * m, dtype="object"),
-            "store_id": pd.Series(store_ids, dtype="Int64"),
-            "lines": pd.Series(lines, dtype="int64"),
-            "quantity": pd.Series(quantity, dtype="int64"),
-            "final": pd.Series([final] * n + ([False] if dropped else []), dtype="bool"),
-            "dropped_lines": pd.Series([0] * n + ([dropped] if dropped else []), dtype="int64"),
-        }
-    )
+DROPPED = T.StructType([T.StructField("dropped_lines", T.LongType())])
 
 
-def _update_totals(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Running totals of the stores of one (order date, bucket); late lines only count as dropped."""
-    order_date = key[0]
-    if state.exists:
-        ids, lines, qty, cutoff_ms = state.get
-        held = pd.DataFrame({"store_id": ids, "lines": lines, "quantity": qty})
-    else:
-        held = pd.DataFrame({"store_id": pd.Series(dtype="int64"), "lines": pd.Series(dtype="int64"),
-                             "quantity": pd.Series(dtype="int64")})
-        cutoff_ms = None
-    if state.hasTimedOut:
-        state.remove()
-        yield _rows(order_date, held, True, 0)
-        return
-    parts, dropped = [], 0
-    for pdf in batches:
-        late = ~pdf["counted"].astype(bool)
-        dropped += int(late.sum())
-        on_time = pdf[~late]
-        if len(on_time):
-            parts.append(
-                on_time.groupby("store_id", as_index=False).agg(
-                    lines=("quantity", "size"), quantity=("quantity", "sum")
-                )
-            )
-        cutoff_ms = int(pdf["cutoff_ms"].iloc[0])
-    changed = held.iloc[0:0]
-    if parts:
-        added = pd.concat(parts, ignore_index=True).groupby("store_id", as_index=False).sum()
-        merged = pd.concat([held, added], ignore_index=True).groupby("store_id", as_index=False).sum()
-        state.update(
-            (
-                merged["store_id"].astype("int64").tolist(),
-                merged["lines"].astype("int64").tolist(),
-                merged["quantity"].astype("int64").tolist(),
-                cutoff_ms,
-            )
-        )
-        state.setTimeoutTimestamp(max(cutoff_ms, state.getCurrentWatermarkMs() + 1))
-        changed = merged[merged["store_id"].isin(added["store_id"])]
-    if len(changed) or dropped:
-        yield _rows(order_date, changed, False, dropped)
+class DailyTotalsStore:
+    """The folders below ``root`` that the stream writes: lines, sums and dropped counts."""
+
+    def __init__(self, root: str):
+        self.lines = BatchFolderSink(f"{root}/lines", LINES, F.to_date("created_at"))
+        self.totals = BatchFolderSink(f"{root}/totals", TOTALS)
+        self.dropped = BatchFolderSink(f"{root}/dropped", DROPPED)
 
 
 def daily_totals_stream(
     lines: DataFrame,
-    totals_sink: BatchFolderSink,
-    dropped_sink: BatchFolderSink,
+    store: DailyTotalsStore,
     checkpoint: str,
     days_late: int = DAYS_LATE,
     available_now: bool = True,
-    store_buckets: int = STORE_BUCKETS,
 ) -> StreamingQuery:
-    """Start the running totals over a streaming DataFrame of order lines.
-
-    ``store_buckets`` sets how many state groups share an order date; raise it
-    with the number of stores so that one group's state stays small.
-    """
-    ship_package(lines.sparkSession)
-    columns = OPERATIONAL["order_lines"].fieldNames()
-    clean = (
-        lines.select(columns)
-        .where(
-            F.col("product_id").isNotNull()
-            & F.col("quantity").isNotNull()
-            & parse_day("order_date").isNotNull()
-        )
-        # Watermarks need an instant; the wall-clock time is read in the session's zone.
-        .withColumn("recorded_at", F.col("created_at").cast("timestamp"))
-        .withWatermark("recorded_at", ARRIVAL_DELAY)
-        .dropDuplicates([*columns, "recorded_at"])
-        .withColumn("order_day", parse_day("order_date"))
-        .withColumn(
-            "cutoff", F.to_timestamp_ntz(F.date_add("order_day", days_late + 1).cast("string"))
-        )
-    )
-    keyed = clean.select(
-        F.col("order_day").alias("order_date"),
-        F.pmod(F.xxhash64("store_id"), F.lit(store_buckets)).alias("bucket"),
-        "store_id",
-        "quantity",
-        (F.col("created_at") < F.col("cutoff")).alias("counted"),
-        (F.unix_micros(F.col("cutoff").cast("timestamp")) / 1000).cast("long").alias("cutoff_ms"),
-        "recorded_at",
-    )
-    emitted = keyed.groupBy("order_date", "bucket").applyInPandasWithState(
-        _update_totals, EMITTED, STATE, "update", GroupStateTimeout.EventTimeTimeout
+    """Start the running totals over a streaming DataFrame of order lines."""
+    clean = lines.select(LINES.fieldNames()).where(
+        F.col("product_id").isNotNull()
+        & F.col("quantity").isNotNull()
+        & parse_day("order_date").isNotNull()
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.cache()
-        totals_sink.write(batch.where(F.col("store_id").isNotNull()), batch_id)
-        dropped_sink.write(batch.agg(F.coalesce(F.sum("dropped_lines"), F.lit(0)).alias("dropped_lines")), batch_id)
-        batch.unpersist()
-
-    writer = (
-        emitted.writeStream.outputMode("update")
-        .foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint)
-    )
+        spark = batch.sparkSession
+        kept = store.lines.read_before(spark, batch_id, store.lines.dates(batch))
+        store.lines.write(
+            new_rows(batch.distinct(), kept, LINES.fieldNames(), null_safe=True), batch_id
+        )
+        day = parse_day("order_date")
+        cutoff = F.to_timestamp_ntz(F.date_add(day, days_late + 1).cast("string"))
+        new = store.lines.read_batch(spark, batch_id).select(
+            day.alias("order_date"),
+            "store_id",
+            "quantity",
+            F.coalesce(F.col("created_at") < cutoff, F.lit(False)).alias("counted"),
+        )
+        store.totals.write(
+            new.where("counted")
+            .groupBy("order_date", "store_id")
+            .agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("quantity")),
+            batch_id,
+        )
+        store.dropped.write(
+            new.where("not counted").agg(F.count(F.lit(1)).alias("dropped_lines")), batch_id
+        )
+
+    writer = clean.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def latest_totals(spark: SparkSession, totals_sink: BatchFolderSink) -> DataFrame:
-    """Each (order date, store)'s latest emitted totals: final once its cutoff passed."""
-    rows = totals_sink.read_all(spark, with_batch=True)
-    last = Window.partitionBy("order_date", "store_id").orderBy(
-        F.col("batch").desc(), F.col("final").desc(), F.col("lines").desc()
-    )
+def current_totals(spark: SparkSession, store: DailyTotalsStore) -> DataFrame:
+    """Lines and quantity per (order date, store) so far; final for days past their cutoff."""
     return (
-        rows.withColumn("__n", F.row_number().over(last))
-        .where("__n = 1")
-        .select("order_date", "store_id", "lines", "quantity")
+        store.totals.read_all(spark)
+        .groupBy("order_date", "store_id")
+        .agg(F.sum("lines").alias("lines"), F.sum("quantity").alias("quantity"))
     )
 
 
-def dropped_lines(spark: SparkSession, dropped_sink: BatchFolderSink) -> int:
-    """Lines dropped for arriving after their day's cutoff, over all batches so far."""
-    return int(dropped_sink.read_all(spark).agg(F.sum("dropped_lines")).first()[0] or 0)
+def dropped_lines(spark: SparkSession, store: DailyTotalsStore) -> int:
+    """Lines dropped for being recorded after their day's cutoff, over all batches so far."""
+    return int(store.dropped.read_all(spark).agg(F.sum("dropped_lines")).first()[0] or 0)

@@ -3,9 +3,9 @@
 Feed responses arrive in the order they were fetched. Every response with
 status 200 counts, also an earlier fetch of a day fetched again later. Each
 micro-batch parses its bodies into pairs, drops pairs with a NULL part, and
-appends the pairs that no earlier batch appended; replays rewrite their own
-batch folder, so no pair is appended twice however the stream is split or
-restarted.
+appends the pairs that no earlier batch appended, compared by month of the
+date; replays rewrite their own batch folder, so no pair is appended twice
+however the stream is split or restarted.
 """
 
 from __future__ import annotations
@@ -18,9 +18,15 @@ from shoplake.functions import json_records, parse_day, parse_long_text
 from shoplake.operators import new_rows
 from shoplake.plans.feed import OK
 from shoplake.plans.warehouse import FACT_OUT_OF_STOCK_KEYS
+from shoplake.schemas import WAREHOUSE
 from shoplake.streaming.sinks import BatchFolderSink
 
 
+def out_of_stock_sink(root: str) -> BatchFolderSink:
+    """Where the load keeps the pairs it appended, in folders by month of their date."""
+    return BatchFolderSink(root, WAREHOUSE["factoutofstock"], F.trunc("dimdateid", "month"))
+
+
 def response_pairs(responses: DataFrame) -> DataFrame:
     """(dimdateid, dimproductid) of every record of every good response, without NULL parts."""
     return (
@@ -40,11 +46,14 @@ def out_of_stock_stream(
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the fact load over a streaming DataFrame of feed responses."""
+    """Start the fact load over a streaming DataFrame of feed responses.
+
+    ``sink`` comes from ``out_of_stock_sink``.
+    """
     pairs = response_pairs(responses)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        held = sink.read_before(batch.sparkSession, batch_id)
+        held = sink.read_before(batch.sparkSession, batch_id, sink.dates(batch))
         sink.write(new_rows(batch.distinct(), held, FACT_OUT_OF_STOCK_KEYS), batch_id)
 
     writer = pairs.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)

@@ -10,7 +10,6 @@ from shoplake.schemas import OPERATIONAL, STOCK_FEED, WAREHOUSE
 from shoplake.session import run_dir
 from shoplake.sources.arrivals import read_arrivals
 from shoplake.streaming import daily_quantity, order_fact, out_of_stock
-from shoplake.streaming.sinks import BatchFolderSink
 
 LINES = OPERATIONAL["order_lines"]
 
@@ -44,7 +43,7 @@ def test_order_fact_stream_appends_each_new_key_once(spark):
         (2, 1, None, 1, 1, "2021-08-01", _t(3, 13)),  # another distinct row with a NULL key
         (3, 1, 1, 1, 4, "2021-08-03", _t(3)),
     ]
-    sink = BatchFolderSink(f"{root}/out", WAREHOUSE["factorder"])
+    sink = order_fact.order_fact_sink(f"{root}/out")
 
     def run():
         q = order_fact.order_fact_stream(read_arrivals(spark, arrivals, LINES, 1), fact, sink, f"{root}/cp")
@@ -75,18 +74,43 @@ def test_late_cutoff_totals_and_dropped_lines(spark):
         [(4, 1, 1, 10, 5, "2021-08-01", dt.datetime(2021, 8, 9, 0, 0)), (5, 1, 1, 11, 1, "2021-08-20", _t(20))],
         [(6, 1, 1, 10, 1, "2021-08-01", _t(25)), (7, None, 1, 11, 1, "2021-08-20", _t(25))],
     ]
-    totals = BatchFolderSink(f"{root}/totals", daily_quantity.TOTALS)
-    dropped = BatchFolderSink(f"{root}/dropped", daily_quantity.DROPPED)
+    store = daily_quantity.DailyTotalsStore(root)
     for i, rows in enumerate(batches):
         _arrive(spark, arrivals, rows, LINES, i)
         if i in (1, 3):
             q = daily_quantity.daily_totals_stream(
-                read_arrivals(spark, arrivals, LINES, 1), totals, dropped, f"{root}/cp"
+                read_arrivals(spark, arrivals, LINES, 1), store, f"{root}/cp"
             )
             q.awaitTermination()
-    got = sorted(tuple(r) for r in daily_quantity.latest_totals(spark, totals).collect())
+    got = sorted(tuple(r) for r in daily_quantity.current_totals(spark, store).collect())
     assert got == [(dt.date(2021, 8, 1), 10, 3, 9), (dt.date(2021, 8, 20), 11, 1, 1)]
-    assert daily_quantity.dropped_lines(spark, dropped) == 2
+    assert daily_quantity.dropped_lines(spark, store) == 2
+
+
+def test_lines_far_behind_the_newest_are_kept(spark):
+    root = run_dir(spark, "test-stream-behind")
+    arrivals = f"{root}/arrivals"
+    day = "2021-08-18"
+    unkeyed = (3, 1, None, 10, 1, day, _t(15))
+    batches = [
+        [(1, 1, 1, 10, 2, day, _t(20)), unkeyed],
+        # Recorded five days before the newest line, which an earlier batch brought.
+        [(2, 1, 1, 10, 3, day, _t(15)), unkeyed, (1, 1, 1, 10, 2, day, _t(20))],
+        [(4, 1, 1, 10, 9, "2021-08-01", _t(15)), (2, 1, 1, 10, 3, day, _t(15))],
+    ]
+    fact = spark.createDataFrame([], WAREHOUSE["factorder"])
+    sink = order_fact.order_fact_sink(f"{root}/fact")
+    store = daily_quantity.DailyTotalsStore(root)
+    for i, rows in enumerate(batches):
+        _arrive(spark, arrivals, rows, LINES, i)
+        stream = read_arrivals(spark, arrivals, LINES, 1)
+        order_fact.order_fact_stream(stream, fact, sink, f"{root}/cp-fact").awaitTermination()
+        daily_quantity.daily_totals_stream(stream, store, f"{root}/cp-totals").awaitTermination()
+    appended = sorted(r["dimorderid"] for r in order_fact.appended_rows(spark, sink).collect())
+    assert appended == [1, 2, 3, 4]
+    totals = [tuple(r) for r in daily_quantity.current_totals(spark, store).collect()]
+    assert totals == [(dt.date(2021, 8, 18), 10, 3, 6)]
+    assert daily_quantity.dropped_lines(spark, store) == 1
 
 
 def test_out_of_stock_stream_appends_each_pair_once(spark):
@@ -98,7 +122,7 @@ def test_out_of_stock_stream_appends_each_pair_once(spark):
          (3, "2021-08-11", _t(12, 1), 500, None)],
         [(4, "2021-08-11", _t(12, 5), 200, '[{"product_id": 3}, {"date": "2021-08-11", "product_id": "x"}, {"date": "2021-08-11", "product_id": 4}]')],
     ]
-    sink = BatchFolderSink(f"{root}/out", WAREHOUSE["factoutofstock"])
+    sink = out_of_stock.out_of_stock_sink(f"{root}/out")
     for i, batch in enumerate(rows):
         _arrive(spark, arrivals, batch, STOCK_FEED, i)
         q = out_of_stock.out_of_stock_stream(read_arrivals(spark, arrivals, STOCK_FEED, 1), sink, f"{root}/cp")

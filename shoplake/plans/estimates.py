@@ -9,7 +9,7 @@ so it is the same for the same seed however the data is partitioned.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.plans.cleaning import clean_order_lines
@@ -23,6 +23,8 @@ QUANTILE_ACCURACY = 10_000
 HEAVY_SHARE = 0.01
 SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 42
+# Draws to choose from per store. About one draw in 300 misses its bound, so eight never all do.
+SAMPLE_DRAWS = 8
 
 
 def approx_daily_distinct_shoppers(order_lines: DataFrame) -> DataFrame:
@@ -65,11 +67,11 @@ def approx_heavy_products(order_lines: DataFrame, share: float = HEAVY_SHARE) ->
     )
 
 
-def bernoulli_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Each row kept with probability ``fraction``, decided by a seeded 64-bit hash of the row."""
-    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns])
+def in_sample(columns: list[str], fraction: float, seed: int) -> Column:
+    """True with probability ``fraction``, decided by a seeded 64-bit hash of the row."""
+    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in columns])
     unit = (h.bitwiseAND(F.lit((1 << 53) - 1))).cast("double") / F.lit(float(1 << 53))
-    return df.where(unit < F.lit(fraction))
+    return unit < F.lit(fraction)
 
 
 def store_stratified_sample(
@@ -78,10 +80,23 @@ def store_stratified_sample(
     """A 1% sample of clean lines drawn independently within each store.
 
     Every line is kept or not on its own, so each store's sample is a
-    Bernoulli sample of that store's lines; no store is ever collected.
+    Bernoulli sample of that store's lines; no store is ever collected. A
+    store of n lines whose sample size lies further than
+    3 * sqrt(fraction * n) + 1 from fraction * n is drawn again with the next
+    seed. All draws are made in one pass, and only sampled lines meet the
+    choice of draws.
     """
-    lines = clean_order_lines(order_lines).select(*OPERATIONAL["order_lines"].fieldNames())
-    return bernoulli_sample(lines, fraction, seed)
+    columns = OPERATIONAL["order_lines"].fieldNames()
+    lines = clean_order_lines(order_lines).select(*columns)
+    drawn = [in_sample(columns, fraction, seed + i) for i in range(SAMPLE_DRAWS)]
+    expected = F.count(F.lit(1)) * F.lit(fraction)
+    fits = [F.abs(F.count_if(kept) - expected) <= 3 * F.sqrt(expected) + 1 for kept in drawn]
+    choice = F.coalesce(*[F.when(fit, F.lit(i)) for i, fit in enumerate(fits)], F.lit(0))
+    chosen = lines.groupBy(F.col("store_id").alias("store")).agg(choice.alias("choice"))
+    draws = F.array_compact(F.array(*[F.when(kept, F.lit(i)) for i, kept in enumerate(drawn)]))
+    samples = lines.withColumn("draw", F.explode(draws))
+    match = F.col("store_id").eqNullSafe(F.col("store")) & (F.col("draw") == F.col("choice"))
+    return samples.join(chosen, match, "left_semi").select(*columns)
 
 
 def run_approx_daily_distinct_shoppers(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.functions import parse_day, parse_int_code
-from shoplake.operators import distinct_rows
+from shoplake.operators import distinct_rows, new_rows
 from shoplake.plans.cleaning import clean_order_lines
 from shoplake.plans.feed import history_from_feed, out_of_stock_pairs, parse_bodies
 from shoplake.schemas import OPERATIONAL
@@ -63,24 +63,32 @@ def orphan_fact_keys(
 ) -> DataFrame:
     """Per dimension, the ids on clean lines that their source table lacks, with line counts.
 
-    Lines are counted per id first, so only one row per id meets the lookup.
+    Each line gives its three (dimension, id) pairs in one pass. They are counted
+    first, so only one row per id meets the lookup.
     """
-    lines = clean_order_lines(order_lines)
-    checks = [
-        ("product", "product_id", products.select(F.col("product_id").alias("ref"))),
-        ("client", "client_id", shoppers.select(F.col("id").alias("ref"))),
-        ("store", "store_id", stores.select(F.col("store_id").alias("ref"))),
-    ]
-    parts = []
-    for dimension, column, refs in checks:
-        per_id = (
-            lines.where(F.col(column).isNotNull())
-            .groupBy(F.col(column).alias("missing_id"))
-            .agg(F.count(F.lit(1)).alias("lines"))
-        )
-        missing = per_id.join(refs, per_id["missing_id"] == refs["ref"], "left_anti")
-        parts.append(missing.select(F.lit(dimension).alias("dimension"), "missing_id", "lines"))
-    return reduce(DataFrame.unionByName, parts)
+    ids = F.array(
+        *[
+            F.struct(F.lit(dimension).alias("dimension"), F.col(column).alias("missing_id"))
+            for dimension, column in [("product", "product_id"), ("client", "client_id"), ("store", "store_id")]
+        ]
+    )
+    per_id = (
+        clean_order_lines(order_lines)
+        .select(F.explode(ids).alias("key"))
+        .where(F.col("key.missing_id").isNotNull())
+        .groupBy("key.dimension", "key.missing_id")
+        .agg(F.count(F.lit(1)).alias("lines"))
+    )
+    known = reduce(
+        DataFrame.unionByName,
+        [
+            table.select(F.lit(dimension).alias("dimension"), F.col(column).alias("missing_id"))
+            for dimension, table, column in [
+                ("product", products, "product_id"), ("client", shoppers, "id"), ("store", stores, "store_id")
+            ]
+        ],
+    )
+    return new_rows(per_id, known, ["dimension", "missing_id"])
 
 
 def reference_integrity_check(

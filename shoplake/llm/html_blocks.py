@@ -308,6 +308,17 @@ def learn(pages: list[str], seed: int = 0) -> BlockLabeller:
     return model
 
 
+def sample_pages(pages: DataFrame, page: str) -> list[str]:
+    """``SAMPLE_PAGES`` different pages at most, those of the least hashes, in hash order.
+
+    Only hashes are sorted; the driver receives no page besides the chosen ones.
+    """
+    hashed = pages.select(F.col(f"`{page}`").alias("html")).where("html <> ''").withColumn("hash", F.xxhash64("html"))
+    least = [r["hash"] for r in hashed.select("hash").distinct().orderBy("hash").limit(SAMPLE_PAGES).collect()]
+    chosen = hashed.where(F.col("hash").isin(least)).groupBy("hash").agg(F.min("html").alias("html"))
+    return [r["html"] for r in sorted(chosen.collect(), key=lambda r: r["hash"])]
+
+
 def extract_main_text(pages: DataFrame, page: str = "html", text: str = "text") -> DataFrame:
     """``pages`` with its main text (``text``) in place of its HTML, blocks joined by line breaks.
 
@@ -315,13 +326,7 @@ def extract_main_text(pages: DataFrame, page: str = "html", text: str = "text")
     """
     spark = pages.sparkSession
     ship_package(spark)
-    sample = (
-        pages.select(F.col(f"`{page}`").alias("html"))
-        .where("html <> ''")
-        .orderBy(F.xxhash64("html"))
-        .limit(SAMPLE_PAGES)
-    )
-    shared = spark.sparkContext.broadcast(learn([r["html"] for r in sample.collect()]))
+    shared = spark.sparkContext.broadcast(learn(sample_pages(pages, page)))
     kept = [c for c in pages.columns if c.lower() != text.lower() or c == page]
     at = kept.index(page)
 

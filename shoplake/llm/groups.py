@@ -18,7 +18,8 @@ def map_groups(
     """``use`` on the rows of each value of ``key`` that has two rows or more.
 
     Meant for very many small groups: rows are sorted by key within their partitions, and runs of a
-    single row cost next to nothing. A group must fit into a worker's memory.
+    single row cost next to nothing. A group must fit into a worker's memory; its rows come by
+    ascending ``id``.
     """
 
     def runs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -48,7 +49,7 @@ def map_groups(
         if found:
             yield pd.concat(found)
 
-    return df.repartition(key).sortWithinPartitions(key).mapInPandas(runs, schema)
+    return df.repartition(key).sortWithinPartitions(key, "id").mapInPandas(runs, schema)
 
 
 def local_roots(linked: np.ndarray) -> np.ndarray:
@@ -63,14 +64,31 @@ def local_roots(linked: np.ndarray) -> np.ndarray:
         roots = new
 
 
+def _forest(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Of each batch of links, one per node at most, to the least node that the batch ties it to."""
+    for frame in frames:
+        ends, names = pd.factorize(np.concatenate([frame["a"], frame["b"]]), sort=True)
+        a, b = ends[: len(frame)], ends[len(frame) :]
+        roots = np.arange(len(names))
+        while (roots[a] != roots[b]).any():
+            least = np.minimum(roots[a], roots[b])
+            np.minimum.at(roots, np.maximum(roots[a], roots[b]), least)
+            while (roots[roots] != roots).any():
+                roots = roots[roots]
+        tied = np.flatnonzero(roots != np.arange(len(roots)))
+        yield pd.DataFrame({"a": names[tied], "b": names[roots[tied]]})
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(``node``, ``root``) for every node of ``edges`` (columns ``a`` and ``b``); root is the least.
 
     Rounds of large-star and small-star: every node hands its neighbours the least of them, until
     all of a component hang on its least node. The number of rounds grows with the logarithm of the
-    longest path. Each round is written, so a lost executor repeats one round at most.
+    longest path. Each round is written, so a lost executor repeats one round at most. Links that say
+    nothing new about a node go before the first round, so a node with many costs no more than others.
     """
     links = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    links = links.repartition("a").sortWithinPartitions("a").mapInPandas(_forest, "a string, b string")
     links = materialize(links.distinct(), "components")
     before = None
     while True:

@@ -108,6 +108,9 @@ def plausible_links(picked: DataFrame) -> DataFrame:
         small = rows.join(large, "path", "left_anti")
         links.append(map_groups(small, "path", _plausible, "a string, b string"))
         rows = rows.join(large, "path")
+        if depth == 0:
+            # Later splits start from these texts, not from all.
+            rows = materialize(rows, "texts-of-large-buckets")
         if depth == DEPTH:
             # Texts that agreed in so many picks are alike; they need no comparison here.
             links.append(rows.select(F.col("id").alias("a"), F.col("least").alias("b")))

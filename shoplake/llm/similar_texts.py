@@ -38,8 +38,8 @@ PICKS = 24
 MIN_EQUAL_PICKS = 10
 #: Texts in a bucket beyond which it is split, the picks it is split by, and how many times.
 BUCKET_TEXTS, SPLITS, DEPTH = 1000, 3, 3
-#: Shingles in one block of texts.
-BLOCK_SHINGLES = 400_000
+#: Shingles and texts in one block, about. Two blocks that meet hold a few matrices of texts by texts.
+BLOCK_SHINGLES, BLOCK_TEXTS = 400_000, 2000
 
 
 def shingles(text: Column, n: int = SHINGLE_WORDS) -> Column:
@@ -147,7 +147,9 @@ def _exact(group: pd.DataFrame) -> pd.DataFrame | None:
         part = np.zeros((len(sets), width), np.float32)
         part[row[i:j], column[i:j] - start] = 1
         common += part @ part.T
-    similar = common >= MIN_SIMILARITY * (sizes[:, None] + sizes[None, :] - common) - 1e-3
+    similar = np.empty(common.shape, bool)
+    for i, shared_with in enumerate(common):
+        similar[i] = shared_with >= MIN_SIMILARITY * (sizes[i] + sizes - shared_with) - 1e-3
     np.fill_diagonal(similar, False)
     if not group["within"].iloc[0]:
         similar &= blocks[:, None] != blocks[None, :]
@@ -161,31 +163,34 @@ def _exact(group: pd.DataFrame) -> pd.DataFrame | None:
     )
 
 
-def exact_links(sets: DataFrame) -> DataFrame:
-    """(``id``, ``links``, ``root``) per text and block in which it has links.
+def meetings(sets: DataFrame) -> DataFrame:
+    """The texts of each block, and of every two blocks of a group, under one ``meeting`` each.
 
-    ``sets``: id, shingles, size, root (of its loosely connected group), group_size (in shingles).
+    ``sets``: id, shingles, root (of its loosely connected group), group_size (in shingles) and
+    group_texts. Both bound a block, as many short texts have few shingles.
     """
-    blocks = F.floor(F.col("group_size") / BLOCK_SHINGLES).cast("int") + 1
+    blocks = F.greatest(
+        F.floor(F.col("group_size") / BLOCK_SHINGLES), F.floor(F.col("group_texts") / BLOCK_TEXTS)
+    ).cast("int") + 1
     dealt = sets.select(
         "id", "shingles", "root", blocks.alias("blocks"), F.pmod(F.hash("id"), blocks).alias("block")
     )
     # A block meets itself and every other block of its group once.
     met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    return map_groups(
-        met.select(
-            F.xxhash64("root", F.least("block", "other"), F.greatest("block", "other")).alias("meeting"),
-            (F.col("block") == F.col("other")).alias("within"),
-            "id",
-            "block",
-            "shingles",
-        ),
-        "meeting",
-        _exact,
-        "id string, links long, root string",
+    return met.select(
+        F.xxhash64("root", F.least("block", "other"), F.greatest("block", "other")).alias("meeting"),
+        (F.col("block") == F.col("other")).alias("within"),
+        "id",
+        "block",
+        "shingles",
     )
 
 
+def exact_links(sets: DataFrame) -> DataFrame:
+    """(``id``, ``links``, ``root``) per text and block in which it has links; ``sets`` as in meetings."""
+    return map_groups(meetings(sets), "meeting", _exact, "id string, links long, root string")
+
+
 def similar_texts(docs: DataFrame, keep: list[str], key: str = "doc_id", text: str = "text") -> DataFrame:
     """The columns ``keep`` of every row, with ``class_id`` and ``n_links``.
 
@@ -206,7 +211,9 @@ def similar_texts(docs: DataFrame, keep: list[str], key: str = "doc_id", text: s
     picked = materialize(picked.dropDuplicates(["id"]), "picks")
     loose = connected_components(plausible_links(picked)).withColumnRenamed("node", "id")
     loose = loose.join(picked.select("id", "size"), "id")
-    sizes = loose.groupBy("root").agg(F.sum("size").alias("group_size"))
+    sizes = loose.groupBy("root").agg(
+        F.sum("size").alias("group_size"), F.count(F.lit(1)).alias("group_texts")
+    )
     loose = loose.join(sizes, "root")
     # Of equal texts, the one with the least key brings the shingles.
     bearers = row.groupBy("id").agg(F.min("key").alias("key")).join(loose, "id")
@@ -214,7 +221,7 @@ def similar_texts(docs: DataFrame, keep: list[str], key: str = "doc_id", text: s
         bearers.withColumnRenamed("key", "bearer").withColumnRenamed("id", "of"),
         (F.col("id") == F.col("of")) & F.col("key").eqNullSafe(F.col("bearer")),
     )
-    candidates = joined.select("id", shingles(F.col("text")).alias("shingles"), "root", "group_size")
+    candidates = joined.select("id", shingles(F.col("text")).alias("shingles"), "root", "group_size", "group_texts")
     found = materialize(exact_links(candidates), "links")
     classes = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))

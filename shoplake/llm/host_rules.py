@@ -127,8 +127,9 @@ def _levels(m: str) -> dict[str, Column]:
 def host_rates(measured: DataFrame, host: str) -> DataFrame:
     """Per host, the shrunken share of documents beyond each inner limit (``rate_<measure>``).
 
-    The beta prior has the mean of all documents and the strength that explains the
-    spread between hosts; hosts that do not differ all get the common share.
+    The beta prior has the mean of all documents and the strength that explains how much hosts
+    differ beyond what chance makes of their few documents; where nothing is left, all get the
+    common share.
     """
     levels = _levels("measures")
     hosts = measured.groupBy(F.col(host).alias("host")).agg(
@@ -140,17 +141,24 @@ def host_rates(measured: DataFrame, host: str) -> DataFrame:
     )
     moments = hosts.agg(
         F.sum("n").alias("n"),
+        F.count(F.lit(1)).alias("hosts"),
+        F.sum(F.col("n").cast("double") * F.col("n")).alias("n_2"),
         *[F.sum(name).alias(name) for name in LIMITS],
         *[F.sum(F.col(name) * F.col(name) / F.col("n")).alias(f"{name}_2") for name in LIMITS],
     ).first()
+    n = moments["n"] or 1
+    # Alike hosts would still spread by their binomial variance, all but one of them freely.
+    free = (moments["hosts"] or 1) - 1
+    weight = n - (moments["n_2"] or 0) / n - free
     rates = []
     for name in LIMITS:
-        mean = (moments[name] or 0) / (moments["n"] or 1)
-        spread = (moments[f"{name}_2"] or 0) / (moments["n"] or 1) - mean * mean
-        if spread <= 1e-12:
+        mean = (moments[name] or 0) / n
+        noise = mean * (1 - mean)
+        spread = (moments[f"{name}_2"] or 0) - n * mean * mean - free * noise
+        if weight <= 1e-9 * n or spread <= 1e-9 * n:
             rates.append(F.lit(mean).alias(f"rate_{name}"))
             continue
-        strength = max(mean * (1 - mean) / spread - 1, 0.0)
+        strength = max(noise * weight / spread - 1, 0.0)
         rates.append(
             ((F.col(name) + strength * mean) / (F.col("n") + strength)).alias(f"rate_{name}")
         )

@@ -8,7 +8,8 @@ is the string's cover sample: a sample that the content itself aligns, so that
 two equal strings always meet at the same offset from it. Buckets that occur
 once in the corpus cannot hold a repeat and are left out; of the others, a
 task sorts some at a time, each within bounded memory, by 64-bit ranks of the
-whole strings.
+whole strings. The strings of a bucket too large for that are dealt over all
+tasks by their ranks and sorted there, so that equal ones are neighbours.
 
 Equal texts are compared once: with a second copy, all of a text of 400 bytes
 or more goes.
@@ -32,6 +33,8 @@ LENGTH = 400
 PIECE = 128
 #: String starts looked at in one go, in a text or in a bucket.
 BLOCK = 1 << 20
+#: String starts in a bucket beyond which its strings are dealt by rank.
+BUCKET_STARTS = BLOCK
 
 
 @lru_cache(maxsize=1)
@@ -86,15 +89,15 @@ def stretches(raw: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndar
 
 
 def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The buckets of each text; one that may hold a repeat within the text comes twice."""
+    """The buckets of each text and their string starts; one that may hold a repeat comes twice."""
     for batch in batches:
-        found = []
+        found, sizes = [], []
         for raw in batch.column(1):
             parts = list(stretches(np.frombuffer(raw.as_buffer(), np.uint8)))
             found.append(np.concatenate([x for p in parts for x in p[2:]]))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["id", "buckets"]
-        )
+            sizes.append(np.concatenate([x for p in parts for x in (p[1] - p[0] + 1, 0 * p[3])]))
+        lists = [pa.array(x, pa.list_(pa.int64())) for x in (found, sizes)]
+        yield pa.RecordBatch.from_arrays([batch.column(0), *lists], ["id", "bucket", "starts"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,6 +120,50 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 )
 
 
+def _rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rank and place of every string in the buckets wanted of each text."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            codes = np.frombuffer(batch.column(1)[i].as_buffer(), np.uint8)
+            wanted = batch.column(2)[i].values.to_numpy()
+            for first, last, buckets, _ in stretches(codes):
+                keep = np.flatnonzero(np.isin(buckets, wanted))
+                if not len(keep):
+                    continue
+                spans = list(zip(first[keep].tolist(), last[keep].tolist(), strict=True))
+                found = np.concatenate([ranks(codes[a : b + LENGTH], LENGTH) for a, b in spans])
+                at = np.concatenate([np.arange(a, b + 1) for a, b in spans])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found.view(np.int64)), pa.repeat(batch.column(0)[i], len(at)), pa.array(at)],
+                    ["rank", "id", "at"],
+                )
+
+
+def _equal_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(id, from, to) of the strings whose rank occurs again; rows come sorted by rank.
+
+    Only the last row waits for the next batch, however often a rank occurs.
+    """
+
+    def spans(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        at = rows["at"].to_numpy()
+        yield from pa.table({"id": rows["id"], "from": at, "to": at + LENGTH}).to_batches()
+
+    held, again = None, False
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = pa.Table.from_batches([batch] if held is None else [*held.to_batches(), batch])
+        found = rows["rank"].to_numpy()
+        same = found[1:] == found[:-1]
+        repeated = np.append(again, same) | np.append(same, False)
+        held, again = rows.slice(len(rows) - 1), bool(repeated[-1])
+        repeated[-1] = False
+        yield from spans(rows.filter(pa.array(repeated)))
+    if again:
+        yield from spans(held)
+
+
 def _sort_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The repeated strings of whole buckets: (id, from, to) of the bytes they cover.
 
@@ -201,22 +248,37 @@ def remove_repeats(docs: DataFrame, keep: list[str], key: str = "doc_id", text:
         long.groupBy("id").agg(F.count(F.lit(1)).alias("n"), F.min("key").alias("bearer")), "copies"
     )
     buckets = materialize(
-        long.select("id", "raw").mapInArrow(_buckets, "id string, buckets array<long>").dropDuplicates(["id"]),
+        long.select("id", "raw").mapInArrow(_buckets, "id string, bucket array<long>, starts array<long>").dropDuplicates(["id"]),
         "buckets",
-    ).select("id", F.explode("buckets").alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
-    wanted = buckets.join(shared, "bucket").groupBy("id").agg(F.collect_set("bucket").alias("buckets"))
-    bearers = wanted.join(copies, "id").select(F.col("id").alias("of"), "bearer", "buckets")
+    ).select("id", F.inline(F.arrays_zip("bucket", "starts")))
+    shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.sum("starts").alias("all_starts"))
+    shared = shared.where("n > 1").select("bucket", (F.col("all_starts") > BUCKET_STARTS).alias("is_large"))
+    wanted = buckets.join(shared, "bucket").groupBy("id").agg(
+        F.collect_set(F.when(~F.col("is_large"), F.col("bucket"))).alias("buckets"),
+        F.collect_set(F.when(F.col("is_large"), F.col("bucket"))).alias("large"),
+    )
+    bearers = wanted.join(copies, "id").select(F.col("id").alias("of"), "bearer", "buckets", "large")
     texts = materialize(
         long.join(bearers, (F.col("id") == F.col("of")) & F.col("key").eqNullSafe(F.col("bearer")))
-        .select("id", "raw", "buckets"),
+        .select("id", "raw", "buckets", "large"),
         "texts-with-shared-buckets",
     )
+    of_large = (
+        texts.where(F.size("large") > 0)
+        .select("id", "raw", "large")
+        .mapInArrow(_rank, "rank long, id string, at long")
+        .repartition("rank")
+        .sortWithinPartitions("rank")
+        .mapInArrow(_equal_neighbours, "id string, from long, to long")
+    )
     spans = (
-        texts.mapInArrow(_cut, "bucket long, id string, first long, bytes binary")
+        texts.where(F.size("buckets") > 0)
+        .select("id", "raw", "buckets")
+        .mapInArrow(_cut, "bucket long, id string, first long, bytes binary")
         .repartition("bucket")
         .sortWithinPartitions("bucket")
         .mapInArrow(_sort_buckets, "id string, from long, to long")
+        .unionByName(of_large)
         .groupBy("id")
         .agg(F.collect_list("from").alias("starts"), F.collect_list("to").alias("ends"))
     )

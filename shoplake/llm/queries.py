@@ -13,10 +13,12 @@ from shoplake.llm import (
     host_rules,
     html_blocks,
     mixing,
+    phrases,
     repeated_bytes,
     shards,
     similar_texts,
     suffix_tree_model,
+    whitening,
 )
 from shoplake.llm import personal_data as pii
 
@@ -118,3 +120,15 @@ def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = spark.read.parquet(f"{tables_dir.rstrip('/')}/pages.parquet")
     texts = html_blocks.extract_main_text(pages.select("page_id", "url", "html"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's values on the first 16 principal components, each of unit variance."""
+    vectors = spark.read.parquet(f"{tables_dir.rstrip('/')}/embeddings.parquet")
+    grid = vectors.select("vec_id", whitening.to_grid(F.col("embedding"), 64, 1_000_000).alias("x"))
+    return whitening.whiten(grid, ["vec_id"], "x")
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words stand together more than their parts stand apart."""
+    return phrases.collocations(documents(spark, tables_dir))

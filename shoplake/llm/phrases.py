@@ -19,10 +19,10 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplake.llm.text import number_words
 from shoplake.session import materialize, ship_package
 
 LONGEST = 4
@@ -40,24 +40,6 @@ _PLAIN = bytes.maketrans(_BREAKS + b"\t" + _UPPER, b"\n" * len(_BREAKS) + b" " +
 Runs = tuple[np.ndarray, np.ndarray]
 
 
-def encode_words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
-    """(sorted words, each followed by a blank; the texts as numbers of words from 1, 0 where a piece ends)."""
-    whole = b"\n".join(texts).translate(_PLAIN).replace(b"\n", b" \n ") + b" \n "
-    ends = np.flatnonzero(np.frombuffer(whole, np.uint8) == 32) + 1
-    offsets = np.concatenate([[0], ends]).astype(np.int64)
-    tokens = pa.Array.from_buffers(
-        pa.large_binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(whole)]
-    )
-    tokens = tokens.filter(pa.array(np.diff(offsets) > 1)).dictionary_encode()
-    order = pc.sort_indices(tokens.dictionary).to_numpy()
-    # A break sorts before every word that has no control character in front, so its number is set apart.
-    is_break = pc.equal(tokens.dictionary, b"\n ").to_numpy(zero_copy_only=False)
-    order = np.concatenate([order[is_break[order]], order[~is_break[order]]])
-    number = np.empty(len(order), np.int64)
-    number[order] = np.arange(len(order))
-    return tokens.dictionary.take(pa.array(order[1:])), number[tokens.indices.to_numpy()]
-
-
 def summed(runs: np.ndarray, weights: np.ndarray) -> Runs:
     """Distinct rows of ``runs`` in order, with the sum of their weights."""
     # Two numbers in one make the sort cheaper.
@@ -115,7 +97,7 @@ def _parts(lang: str, texts: list[bytes], ranges: int) -> Iterator[dict]:
 
     Runs of three words or more are dealt by their first three words, and pairs by their first word.
     """
-    words, numbers = encode_words(texts)
+    words, numbers = number_words(texts, _PLAIN)
     mark = np.array([0] + [zlib.crc32(w) for w in words.to_pylist()], np.uint64)
     runs, weights = runs_of(numbers)
     for length, dealt_by in ((LONGEST, 3), (2, 1)):

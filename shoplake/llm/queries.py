@@ -16,6 +16,7 @@ from shoplake.llm import (
     phrases,
     repeated_bytes,
     shards,
+    signature_join,
     similar_texts,
     suffix_tree_model,
     whitening,
@@ -132,3 +133,8 @@ def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The phrases of each language whose words stand together more than their parts stand apart."""
     return phrases.collocations(documents(spark, tables_dir))
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near copies of every document by two-word shingles, and the one of them that is kept."""
+    return signature_join.near_copies(documents(spark, tables_dir), ["doc_id"])

@@ -27,9 +27,9 @@ from shoplake.session import materialize, ship_package
 
 LONGEST = 4
 #: Bytes of text behind one automaton, and characters of the corpus for each range of beginnings.
-CHUNK_BYTES, RANGE_CHARS = 16_000_000, 16_000_000
+CHUNK_BYTES, RANGE_CHARS = 8_000_000, 8_000_000
 #: Runs that are held at once while the automata of a range are united.
-HELD_RUNS = 4_000_000
+HELD_RUNS = 2_000_000
 #: Parts in which the best phrases of a language are first looked for.
 RANKING_PARTS = 64
 
@@ -43,7 +43,7 @@ Runs = tuple[np.ndarray, np.ndarray]
 def summed(runs: np.ndarray, weights: np.ndarray) -> Runs:
     """Distinct rows of ``runs`` in order, with the sum of their weights."""
     # Two numbers in one make the sort cheaper.
-    pairs = [runs[:, i] << 32 | runs[:, i + 1] for i in range(0, runs.shape[1], 2)]
+    pairs = [runs[:, i].astype(np.int64) << 32 | runs[:, i + 1] for i in range(0, runs.shape[1], 2)]
     order = np.lexsort(pairs[::-1])
     return by_prefix(runs[order], weights[order], runs.shape[1])
 
@@ -59,7 +59,7 @@ def by_prefix(runs: np.ndarray, weights: np.ndarray, length: int) -> Runs:
 
 def runs_of(numbers: np.ndarray) -> Runs:
     """The runs of up to four words from each word to the end of its piece (0 after it), with counts."""
-    padded = np.concatenate([numbers, np.zeros(LONGEST, np.int64)])
+    padded = np.concatenate([numbers, np.zeros(LONGEST, np.int64)]).astype(np.int32)
     runs = np.stack([padded[i : i + len(numbers)] for i in range(LONGEST)], axis=1)
     for i in range(1, LONGEST):
         runs[:, i] *= runs[:, i - 1] > 0
@@ -89,7 +89,7 @@ def from_automaton(data: bytes) -> Runs:
     columns: list[np.ndarray] = []
     for words, arcs in layers:
         columns = [np.repeat(c, arcs) for c in [*columns, words]]
-    return np.stack(columns, axis=1).astype(np.int64), weights.astype(np.int64)
+    return np.stack(columns, axis=1).astype(np.int32), weights.astype(np.int64)
 
 
 def _parts(lang: str, texts: list[bytes], ranges: int) -> Iterator[dict]:
@@ -136,7 +136,7 @@ def _united(parts: Iterator[tuple[bytes, bytes]]) -> tuple[list[bytes], np.ndarr
     number: dict[bytes, int] = defaultdict(lambda: len(number) + 1)
     runs, weights, held, limit = [], [], 0, HELD_RUNS
     for words, automaton in parts:
-        of = np.array([0] + [number[w] for w in words.split(b" ")[:-1]], np.int64)
+        of = np.array([0] + [number[w] for w in words.split(b" ")[:-1]], np.int32)
         found, count = from_automaton(automaton)
         runs.append(of[found])
         weights.append(count)

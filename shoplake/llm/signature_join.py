@@ -36,7 +36,7 @@ DISTANCE = 2 * CHUNKS - 1
 MEETING_TEXTS, SPLITS, DEPTH = 1000, 3, 2
 #: Texts and shingles in one block of exact comparisons, about.
 BLOCK_TEXTS, BLOCK_SHINGLES = 400, 200_000
-CHUNK_BYTES = 16_000_000
+CHUNK_BYTES = 4_000_000
 
 _UPPER = bytes(range(ord("A"), ord("Z") + 1))
 _PLAIN = bytes.maketrans(b"\t\n\x0b\x0c\r" + _UPPER, b" " * 5 + _UPPER.lower())
@@ -71,35 +71,43 @@ def shingle_sets(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 def signatures(sets: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """For each text POSITIONS numbers of 16 bits; all 0 without shingles."""
-    found = np.zeros((len(sizes), POSITIONS), np.int32)
+    found = np.zeros((len(sizes), POSITIONS), np.int16)
     some = np.flatnonzero(sizes)
     if len(some):
         starts = (np.cumsum(sizes) - sizes)[some]
         for k, factor in enumerate(_ORDERS):
-            found[some, k] = (np.minimum.reduceat(sets * factor, starts) & np.uint64(0xFFFF)).astype(np.int32)
+            found[some, k] = (np.minimum.reduceat(sets * factor, starts) & np.uint64(0xFFFF)).astype(np.int16)
     return found
 
 
-def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's number of shingles, signature and shingles in place of the text."""
+def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32)), pa.array(values))
+
+
+def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[pa.Array], np.ndarray, np.ndarray]]:
+    """(the other columns, shingles, sizes) of some rows at a time; the last column holds the texts."""
     for batch in batches:
-        texts = batch.column("text")
-        sizes = np.array([len(t.as_buffer()) for t in texts], np.int64)
+        sizes = np.array([len(t.as_buffer()) for t in batch.columns[-1]], np.int64)
         piece = np.cumsum(sizes) // CHUNK_BYTES
         for at in np.split(np.arange(len(sizes)), np.flatnonzero(np.diff(piece)) + 1):
-            if not len(at):
-                continue
-            part = batch.slice(at[0], len(at))
-            sets, counts = shingle_sets(part.column("text").to_pylist())
-            ends = np.append(0, np.cumsum(counts)).astype(np.int32)
-            marks = np.arange(0, len(at) * POSITIONS + 1, POSITIONS, dtype=np.int32)
-            columns = [
-                *[part.column(c) for c in ("row", "key", "place", "id")],
-                pa.array(counts.astype(np.int64)),
-                pa.ListArray.from_arrays(pa.array(marks), pa.array(signatures(sets, counts).ravel())),
-                pa.ListArray.from_arrays(pa.array(ends), pa.array(sets.view(np.int64))),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, ["row", "key", "place", "id", "size", "marks", "shingles"])
+            if len(at):
+                part = batch.slice(at[0], len(at))
+                yield part.columns[:-1], *shingle_sets(part.columns[-1].to_pylist())
+
+
+def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's number of shingles and signature in place of the text."""
+    for columns, sets, sizes in _read(batches):
+        marks = _lists(signatures(sets, sizes).ravel(), np.full(len(sizes), POSITIONS))
+        names = ["row", "key", "place", "id", "size", "marks"]
+        yield pa.RecordBatch.from_arrays([*columns, pa.array(sizes.astype(np.int64)), marks], names)
+
+
+def _with_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's shingles in place of the text."""
+    for columns, sets, sizes in _read(batches):
+        names = ["id", "root", "blocks", "typical", "block", "shingles"]
+        yield pa.RecordBatch.from_arrays([*columns, _lists(sets.view(np.int64), sizes)], names)
 
 
 def _close(bucket: pd.DataFrame) -> pd.DataFrame | None:
@@ -186,19 +194,23 @@ def typical_texts(members: DataFrame) -> DataFrame:
     return best
 
 
-def similar_links(members: DataFrame, sets: DataFrame) -> DataFrame:
+def similar_links(members: DataFrame, texts: DataFrame) -> DataFrame:
     """Links that connect all texts of a loose group whose shingle sets are similar.
 
-    ``members``: id, root, marks, size; ``sets``: id, shingles.
+    ``members``: id, root, marks, size, text_id, key; ``texts``: text_id, key, text. Rows that are equal
+    in both of the latter hold the same text.
     """
     groups = members.groupBy("root").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("texts"))
     groups = groups.select("root", _blocks("size", "texts").alias("blocks"))
     large = materialize(members.join(groups.where("blocks > 1"), "root"), "large-groups")
     typical = typical_texts(large)
-    placed = members.select("id", "root").join(groups, "root").join(typical, "root", "left")
+    placed = members.select("id", "root", "text_id", "key").join(groups, "root").join(typical, "root", "left")
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    placed = placed.select("id", "root", "blocks", "typical", own.alias("block"))
-    placed = materialize(placed.join(sets, "id"), "sets-of-groups")
+    placed = placed.select("id", "root", "blocks", "typical", own.alias("block"), F.col("text_id").alias("of"), F.col("key").alias("bearer"))
+    placed = texts.join(placed, (F.col("text_id") == F.col("of")) & F.col("key").eqNullSafe(F.col("bearer")))
+    placed = placed.select("id", "root", "blocks", "typical", "block", "text")
+    schema = "id string, root string, blocks int, typical string, block int, shingles array<long>"
+    placed = materialize(placed.mapInArrow(_with_shingles, schema), "sets-of-groups")
     everywhere = F.when(F.col("id") == F.col("typical"), F.sequence(F.lit(0), F.col("blocks") - 1))
     dealt = placed.withColumn("block", F.explode(F.coalesce(everywhere, F.array("block"))))
     links = _compared(dealt, "root", "block")
@@ -241,23 +253,23 @@ def near_copies(docs: DataFrame, keep: list[str], key: str = "doc_id", text: str
         rows.schema.fields[:4]
         + [
             T.StructField("size", T.LongType()),
-            T.StructField("marks", T.ArrayType(T.IntegerType())),
-            T.StructField("shingles", T.ArrayType(T.LongType())),
+            T.StructField("marks", T.ArrayType(T.ShortType())),
         ]
     )
     marked = materialize(rows.mapInArrow(_mark, schema), "marked-texts")
-    # Equal texts are one text from here on; one of its rows brings the shingles.
+    # Equal texts are one text from here on.
     texts = marked.where("size > 0").groupBy("id").agg(
         F.min(F.struct("place", "marks", "size")).alias("first"), F.min("key").alias("key")
     )
-    texts = materialize(texts.select(F.col("id").alias("text"), "key", F.col("first.place").alias("id"), "first.marks", "first.size"), "texts")
+    texts = texts.select("first.place", F.col("id").alias("text_id"), "key", "first.marks", "first.size")
+    texts = materialize(texts.withColumnRenamed("place", "id"), "texts")
     loose = connected_components(close_links(texts.select("id", "marks"))).withColumnRenamed("node", "id")
-    members = materialize(loose.join(texts.select("id", "marks", "size"), "id"), "members")
-    links = similar_links(members, marked.select(F.col("place").alias("id"), "shingles"))
+    members = materialize(loose.join(texts, "id"), "members")
+    links = similar_links(members, rows.select(F.col("id").alias("text_id"), "key", "text"))
     classes = connected_components(links).select(F.col("node").alias("id"), "root")
-    placed = texts.select("text", "key", "id").join(classes, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    placed = texts.select("text_id", "key", "id").join(classes, "id", "left").withColumn("root", F.coalesce("root", "id"))
     least = placed.groupBy("root").agg(F.min("key").alias("component_id"))
-    placed = placed.join(least, "root").select(F.col("text").alias("id"), "component_id")
+    placed = placed.join(least, "root").select(F.col("text_id").alias("id"), "component_id")
     found = marked.select("row", "key", "id", "size").join(placed, "id", "left")
     component = F.coalesce("component_id", "key")
     return found.select(

@@ -9,9 +9,12 @@ part matches nothing, so such a row is appended on every run.
 
 from __future__ import annotations
 
+import json
 import logging
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +23,7 @@ from pyspark.sql import types as T
 from shoplake.functions import parse_day, parse_int_code
 from shoplake.operators import distinct_rows, empty_like, left_match, new_rows
 from shoplake.schemas import WAREHOUSE
-from shoplake.sources.lake import path_exists
+from shoplake.sources.lake import create_file, path_exists, read_file
 
 log = logging.getLogger(__name__)
 
@@ -258,6 +261,24 @@ MONTH_COLUMN = "dimmonth"
 # Within a month, rows are spread over tasks by this key part; rows that share
 # a whole key share it too, so each key is still written by a single task.
 SPREAD_BY = {"factorder": "dimorderid", "factoutofstock": "dimproductid"}
+# Size to which the files of a month are packed.
+PACKED_FILE_BYTES = 256 * 1024 * 1024
+
+
+@dataclass(frozen=True)
+class StoredFile:
+    """A data file of a fact: the folder it was written to, its month's folder name, path and size."""
+
+    root: str
+    month: str
+    path: str
+    size: int
+
+    @property
+    def name(self) -> str:
+        return self.path.rsplit("/", 1)[-1]
+
+
 class ParquetWarehouse:
     """Warehouse tables kept as Parquet folders below ``root``.
 
@@ -268,6 +289,12 @@ class ParquetWarehouse:
     A missing table reads as empty, but only when the folder does not exist;
     any other read error fails, so a broken target can never look empty and be
     loaded again in full.
+
+    Daily appends leave many small files. ``compact`` writes the rows of such
+    months again as few files in a folder of their own. Readers go by the latest
+    state file, which lists these folders and the files that they replace, and
+    which appears whole: until then they see the old files, from then on the
+    new ones. Later appends go to the target's own folder as before.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -281,11 +308,78 @@ class ParquetWarehouse:
     def staging_root(self) -> str:
         return f"{self.root}/_staging"
 
-    def _stored(self, target: str) -> DataFrame:
+    def _scan(self, target: str, root: str, *paths: str) -> DataFrame:
         schema = WAREHOUSE[target]
         if target in DATE_PARTITIONED:
             schema = T.StructType(schema.fields + [T.StructField(MONTH_COLUMN, T.DateType())])
-        return self.spark.read.schema(schema).parquet(self.path(target))
+        return self.spark.read.schema(schema).option("basePath", root).parquet(*(paths or [root]))
+
+    def _stored(self, target: str) -> DataFrame:
+        state = self._state(target)
+        rows = self._scan(target, self.path(target))
+        if not state["packed"]:
+            return rows
+        parts = [rows, *[self._scan(target, folder) for folder in state["packed"]]]
+        current = [p.where(~F.col("_metadata.file_name").isin(state["replaced"])) for p in parts]
+        return reduce(DataFrame.unionByName, current)
+
+    def _states(self, target: str) -> list[str]:
+        """The state files of a target, oldest first."""
+        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/_packed/{target}/state-*.json")
+        found = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+        return sorted(s.getPath().toString() for s in found)
+
+    def _state(self, target: str) -> dict[str, list[str]]:
+        states = self._states(target)
+        return json.loads(read_file(self.spark, states[-1])) if states else {"packed": [], "replaced": []}
+
+    def _publish(self, target: str, packed: list[str], replaced: list[str]) -> None:
+        """Switch readers to another state; fails if another run has switched them meanwhile."""
+        path = f"{self.root}/_packed/{target}/state-{len(self._states(target)):08d}.json"
+        create_file(self.spark, path, json.dumps({"packed": packed, "replaced": replaced}))
+
+    def files(self, target: str) -> list[StoredFile]:
+        """The files of a fact that readers see now."""
+        state, found = self._state(target), []
+        replaced = set(state["replaced"])
+        for root in [self.path(target), *state["packed"]]:
+            pattern = self.spark._jvm.org.apache.hadoop.fs.Path(f"{root}/{MONTH_COLUMN}=*/part-*")
+            fs = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration())
+            for status in fs.globStatus(pattern) or []:
+                path = status.getPath()
+                found.append(StoredFile(root, path.getParent().getName(), path.toString(), status.getLen()))
+        return [f for f in found if f.name not in replaced]
+
+    def compact(self, target: str, file_bytes: int = PACKED_FILE_BYTES) -> dict[str, int]:
+        """Pack the files of each month that has more than its size needs; returns their new number by month.
+
+        No row changes. A run that stops before the end leaves readers with the old files. Replaced files
+        stay where they are, as readers may still hold them; ``replaced_files`` lists them for removal.
+        """
+        months: dict[str, list[StoredFile]] = {}
+        for file in self.files(target):
+            months.setdefault(file.month, []).append(file)
+        needed = {m: max(1, -(-sum(f.size for f in files) // file_bytes)) for m, files in months.items()}
+        needed = {m: n for m, n in needed.items() if len(months[m]) > n}
+        if not needed:
+            return {}
+        old = [f for m in needed for f in months[m]]
+        by_root: dict[str, list[str]] = {}
+        for file in old:
+            by_root.setdefault(file.root, []).append(file.path)
+        rows = reduce(DataFrame.unionByName, [self._scan(target, root, *paths) for root, paths in by_root.items()])
+        parts = F.create_map(*[F.lit(x) for m, n in needed.items() for x in (m.split("=", 1)[1], n)])
+        month = F.coalesce(F.col(MONTH_COLUMN).cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__"))
+        part = F.pmod(F.xxhash64(SPREAD_BY[target]), parts[month])
+        folder = f"{self.root}/_packed/{target}/{uuid.uuid4().hex[:12]}"
+        rows.repartition(sum(needed.values()), MONTH_COLUMN, part).write.partitionBy(MONTH_COLUMN).parquet(folder)
+        state = self._state(target)
+        self._publish(target, [*state["packed"], folder], [*state["replaced"], *[f.name for f in old]])
+        return needed
+
+    def replaced_files(self, target: str) -> list[str]:
+        """Names of the files that no reader starting now will open."""
+        return self._state(target)["replaced"]
 
     def read(self, target: str, months=None, with_null_dates: bool = False) -> DataFrame:
         """The target's rows; for a fact, optionally only some months (their first days), and NULL."""
@@ -315,6 +409,8 @@ class ParquetWarehouse:
     def seed(self, target: str, rows: DataFrame) -> None:
         """Replace a target with the given rows (a warehouse state to start from)."""
         self._write(target, rows, "overwrite")
+        if self._state(target)["packed"]:
+            self._publish(target, [], [])
 
 
 def stage_and_append(warehouse, target: str, rows: DataFrame) -> DataFrame:
@@ -326,8 +422,6 @@ def stage_and_append(warehouse, target: str, rows: DataFrame) -> DataFrame:
     the append reads fixed files, a retried task appends the same rows, and
     the caller can count or inspect exactly what was appended.
     """
-    import uuid
-
     spark = rows.sparkSession
     staging = f"{warehouse.staging_root}/{target}-{uuid.uuid4().hex[:12]}"
     schema = WAREHOUSE[target]

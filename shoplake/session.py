@@ -54,11 +54,11 @@ def materialize(df, purpose: str):
     spark = df.sparkSession
     path = run_dir(spark, purpose)
     df.write.parquet(path)
-    _delete_at_exit(spark, path)
+    delete_at_exit(spark, path)
     return spark.read.schema(df.schema).parquet(path)
 
 
-def _delete_at_exit(spark: SparkSession, path: str) -> None:
+def delete_at_exit(spark: SparkSession, path: str) -> None:
     """Have the file system drop ``path``, which this run made, when the application ends."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     target.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(target)

@@ -20,6 +20,7 @@ one; the reader's NULL marker is a text that never occurs).
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -113,6 +114,31 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
+def create_file(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small file whole or not at all; fails if it exists."""
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    target, part = jvm.org.apache.hadoop.fs.Path(path), jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex[:12]}.tmp")
+    fs = target.getFileSystem(conf)
+    out = fs.create(part, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    if fs.exists(target) or not fs.rename(part, target):
+        fs.delete(part, False)
+        raise FileExistsError(path)
+
+
+def read_file(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    source = spark._jvm.org.apache.hadoop.fs.Path(path)
+    stream = source.getFileSystem(spark._jsc.hadoopConfiguration()).open(source)
+    try:
+        return spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def existing_partitions(spark: SparkSession, root: str, column: str) -> set[str]:
     """Values of the ``<column>=<value>`` folders below ``root``, from one listing."""
     jvm = spark.sparkContext._jvm
@@ -132,8 +158,11 @@ class Lake:
         self.database = database
 
     # ------------------------------------------------------------ paths
+    def bronze_table(self, table: str) -> str:
+        return f"{self.root}/bronze/{self.database}/{table}"
+
     def bronze_day(self, table: str, run_date) -> str:
-        return f"{self.root}/bronze/{self.database}/{table}/run_date={day_text(run_date)}"
+        return f"{self.bronze_table(table)}/run_date={day_text(run_date)}"
 
     def bronze_latest(self, table: str) -> str:
         return f"{self.root}/bronze_latest/{self.database}/{table}"

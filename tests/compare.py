@@ -4,18 +4,15 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 
-from shoplake.schemas import TABLES
 
-
-def duckdb_rows(tables_dir: str, sql: str, tables=None) -> list[tuple]:
+def duckdb_rows(tables_dir: str, sql: str) -> list[tuple]:
     con = duckdb.connect()
-    for name in tables or TABLES:
-        con.execute(
-            f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables_dir}/{name}.parquet')"
-        )
+    for path in Path(tables_dir).glob("*.parquet"):
+        con.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
     return con.execute(sql).fetchall()
 
 

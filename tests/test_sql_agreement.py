@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from shoplake.plans import loads, loads_sql, quality, quality_sql, reports, reports_sql
+from shoplake.plans import loads, loads_sql, quality, quality_sql, reports, reports_sql, warehouse_reports
 from tests.compare import assert_same_rows, duckdb_rows
 
 CASES = [
@@ -54,6 +54,8 @@ CASES = [
     (quality.run_feed_unknown_products, quality_sql.FEED_UNKNOWN_PRODUCTS_SQL),
     (quality.run_dimension_key_conflicts, quality_sql.DIMENSION_KEY_CONFLICTS_SQL),
     (quality.run_fact_duplicate_keys, quality_sql.FACT_DUPLICATE_KEYS_SQL),
+    (warehouse_reports.warehouse_sales_cube, warehouse_reports.WAREHOUSE_SALES_CUBE_SQL),
+    (warehouse_reports.stockout_lost_sales, warehouse_reports.STOCKOUT_LOST_SALES_SQL),
 ]
 
 

@@ -13,7 +13,7 @@ import json
 import logging
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,11 +43,10 @@ class LoadSpec:
     columns: Sequence[tuple[str, Callable[[], Column]]]
     keys: Sequence[str] = ("id",)
     distinct_after: bool = False
-    cluster_by: Sequence[str] = field(default_factory=tuple)
 
     def conform(self, source: DataFrame) -> DataFrame:
         """Distinct source rows mapped and typed as the target's columns."""
-        rows = source if self.distinct_after else distinct_rows(source, self.cluster_by)
+        rows = source if self.distinct_after else distinct_rows(source)
         schema = WAREHOUSE[self.target]
         mapped = rows.select(
             [make().cast(schema[name].dataType).alias(name) for name, make in self.columns]
@@ -129,7 +128,6 @@ LOADS: dict[str, LoadSpec] = {
             ("quantity", _col("quantity")),
         ],
         keys=FACT_ORDER_KEYS,
-        cluster_by=("order_id",),
     ),
     "factoutofstock": LoadSpec(
         "out_of_stock_history",

@@ -69,8 +69,7 @@ def day_text(run_date: dt.date | str) -> str:
 def write_csv(df: DataFrame, path: str) -> int:
     """Replace ``path`` with ``df`` as CSV; returns the rows that the written files hold.
 
-    The count reads the new files back with the declared schema, so it also
-    proves that every written record parses.
+    The count reads the new files back, so it counts records as a reader splits them.
     """
     df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
     return read_csv(df.sparkSession, path, df.schema).count()

@@ -173,3 +173,32 @@ def decode_ids(encoded: DataFrame, tokenizer: str, ids: str = "ids", text: str =
                 )
 
     return kept.mapInArrow(decode, StructType([*kept.schema.fields, StructField(text, StringType())]))
+
+
+def encode_and_decode(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids") -> DataFrame:
+    """``docs`` with the token ids of each text, and with the text that these ids stand for in its place.
+
+    As ``encode_texts`` and then ``decode_ids``, but one worker does both and lets go of the fragments
+    it remembers when a partition ends.
+    """
+    spark = docs.sparkSession
+    ship_package(spark)
+    vocabulary = _Vocabulary(spark, tokenizer)
+    kept = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c.lower() not in (ids.lower(), text.lower())], F.col(f"`{text}`"))
+
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = vocabulary.codec()
+        try:
+            for batch in batches:
+                for start in range(0, batch.num_rows, 250):
+                    part = batch.slice(start, 250)
+                    found, ends = codec.encode([t or "" for t in part.columns[-1].to_pylist()])
+                    texts = [codec.decode(found[i:j].tolist()) for i, j in zip(ends, ends[1:], strict=False)]
+                    column = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(found))
+                    columns = [*part.columns[:-1], column, pa.array(texts, pa.string())]
+                    yield pa.RecordBatch.from_arrays(columns, [*part.schema.names[:-1], ids, text])
+        finally:
+            codec.known.clear()
+
+    schema = [*kept.schema.fields[:-1], StructField(ids, ArrayType(IntegerType())), StructField(text, StringType())]
+    return kept.mapInArrow(both, StructType(schema))

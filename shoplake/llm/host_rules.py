@@ -23,6 +23,8 @@ MAX_REPEATED_PERCENT = 50
 LIMITS = {"symbols_per_word": (0.1, 0.3), "repeated_line_share": (0.4, 0.7)}
 #: The share of a host's documents beyond an inner limit from which that limit binds.
 MAX_HOST_RATE = 0.2
+#: Hosts up to which their rates are sent to all tasks, some megabytes.
+BROADCAST_HOSTS = 50_000
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -162,7 +164,9 @@ def host_rates(measured: DataFrame, host: str) -> DataFrame:
         rates.append(
             ((F.col(name) + strength * mean) / (F.col("n") + strength)).alias(f"rate_{name}")
         )
-    return hosts.select("host", *rates)
+    found = hosts.select("host", *rates)
+    # The size is known here: few hosts go to the documents, and documents are not shuffled by host.
+    return F.broadcast(found) if (moments["hosts"] or 0) <= BROADCAST_HOSTS else found
 
 
 def judge_documents(

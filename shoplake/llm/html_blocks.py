@@ -95,7 +95,7 @@ def blocks(page: str) -> list[Block]:
         if m[3] is None:
             continue
         tag = m[3].lower()
-        if tag == "br":
+        if tag == "br" and parts:  # in front of a block's text, it would be taken for its beginning
             parts.append(" ")
         if tag not in INLINE:
             end()

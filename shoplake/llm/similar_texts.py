@@ -39,7 +39,7 @@ MIN_EQUAL_PICKS = 10
 #: Texts in a bucket beyond which it is split, the picks it is split by, and how many times.
 BUCKET_TEXTS, SPLITS, DEPTH = 1000, 3, 3
 #: Shingles and texts in one block, about. Two blocks that meet hold a few matrices of texts by texts.
-BLOCK_SHINGLES, BLOCK_TEXTS = 400_000, 2000
+BLOCK_SHINGLES, BLOCK_TEXTS = 200_000, 1000
 
 
 def shingles(text: Column, n: int = SHINGLE_WORDS) -> Column:

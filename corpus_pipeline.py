@@ -39,9 +39,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every text to token ids (``ids``), and decode them again (``text``)."""
-    encoded = byte_pairs.encode_texts(docs.select("doc_id", "source", "text"), tokenizer_path())
-    return byte_pairs.decode_ids(encoded.drop("text"), tokenizer_path(), text="text")
+    """Encode every text to token ids (``ids``) and decode them again (``text``); keeps doc_id and source."""
+    return byte_pairs.encode_and_decode(docs.select("doc_id", "source", "text"), tokenizer_path())
 
 
 STAGES = [

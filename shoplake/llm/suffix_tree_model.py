@@ -194,11 +194,11 @@ def learn(training: DataFrame) -> tuple[SuffixTree, DataFrame]:
     common = counted.where(F.col("n") >= WORD_SHARE * total).toArrow()
     order = np.argsort(common["word"].to_numpy())
     known = common["word"].to_numpy()[order]
+    counts = common["n"].to_numpy()[order].astype(np.int64)
     end = spark.range(1).select(F.xxhash64(F.lit(" "))).first()[0]
-    tree = SuffixTree(
-        total, facts["distinct"], int(_find(known, np.array([end]))[0]), known,
-        [common["n"].to_numpy()[order].astype(np.int64)],
-    )
+    if not total:  # rare words, all of them here, look up some count before it is replaced
+        counts = np.zeros(1, np.int64)
+    tree = SuffixTree(total, facts["distinct"], int(_find(known, np.array([end]))[0]), known, [counts])
     least = max(MIN_COUNT, int(np.ceil(RUN_SHARE * total)))
     for _ in range(RUN_WORDS - 1):
         shared = spark.sparkContext.broadcast(tree)

@@ -53,7 +53,7 @@ def materialize(df, purpose: str):
     """
     spark = df.sparkSession
     path = run_dir(spark, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     delete_at_exit(spark, path)
     return spark.read.schema(df.schema).parquet(path)
 

@@ -17,6 +17,7 @@ from shoplake.functions import parse_int_code, strip_blanks
 from shoplake.operators import distinct_rows, top_k
 from shoplake.plans.cleaning import clean_order_lines, product_departments
 from shoplake.plans.feed import stockout_pairs
+from shoplake.session import materialize
 from shoplake.sources.tables import ShopTables
 
 # ---------------------------------------------------------------- daily and monthly totals
@@ -132,7 +133,10 @@ def department_quantity_moving_average(order_lines: DataFrame, products: DataFra
     with the mean of the seven dates ending there (dates before the period count 0).
     """
     lines = clean_order_lines(order_lines)
-    per_product_day = lines.groupBy("product_id", "order_day").agg(F.sum("quantity").alias("q"))
+    # Written once: the totals are read for the dates of the period and again for the departments.
+    per_product_day = materialize(
+        lines.groupBy("product_id", "order_day").agg(F.sum("quantity").alias("q")), "product-days"
+    )
     daily = (
         per_product_day.join(
             product_departments(products).select("product_id", "department_id"),
@@ -143,7 +147,7 @@ def department_quantity_moving_average(order_lines: DataFrame, products: DataFra
         .agg(F.sum("q").alias("quantity"))
     )
     # The period's two end dates are one aggregated row; only they reach the driver.
-    bounds = lines.agg(F.min("order_day").alias("lo"), F.max("order_day").alias("hi")).first()
+    bounds = per_product_day.agg(F.min("order_day").alias("lo"), F.max("order_day").alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
         return daily.select(
             F.col("department_id").cast("int"),
@@ -356,15 +360,16 @@ def order_lines_enriched(
         )
         .select("store_id", "store_area", "store_type")
     )
-    lines = clean_order_lines(order_lines).join(product_dim, "product_id", "left")
-    # Guest lines (NULL client) cannot match a shopper; joining them would send
-    # every guest line to the one partition that NULL hashes to.
-    shoppers_known = lines.where(F.col("client_id").isNotNull()).join(client_dim, "client_id", "left")
-    guests = lines.where(F.col("client_id").isNull()).withColumn(
-        "client_name", F.lit(None).cast("string")
-    )
+    # Guest lines (NULL client) match no shopper. A key of their own keeps them from all going to the one
+    # partition that NULL hashes to.
+    dealt_by = F.coalesce("client_id", F.xxhash64("order_id", "product_id"))
+    lines = clean_order_lines(order_lines).join(product_dim, "product_id", "left").withColumn("dealt_by", dealt_by)
     return (
-        shoppers_known.unionByName(guests)
+        lines.join(
+            client_dim.withColumnRenamed("client_id", "shopper"),
+            (F.col("dealt_by") == F.col("shopper")) & F.col("client_id").isNotNull(),
+            "left",
+        )
         .join(store_dim, "store_id", "left")
         .select(
             "order_id",

@@ -1,24 +1,32 @@
 """Scoring texts with a probabilistic suffix tree over words.
 
-The tree's contexts are runs of up to two words (the start of a text counts as
-one). A context remembers a next word only if the word follows it so often that
+The tree's contexts are runs of words of any length; the start of a text counts as
+a word. A context remembers a next word only if the word follows it so often that
 the shorter context's prediction clearly diverges; contexts without such a word
 add nothing and are not part of the tree. A word is scored in the longest
 context that its predecessors form; what a context does not remember, it leaves
 to the next shorter one, down to smoothed single-word counts, so that the
 probabilities of all next words sum to one.
 
-Counts cover the whole training part. Words and runs of words below a fixed
-share of all tokens are never kept in memory: a share of p bounds their number
-by 1/p however large the corpus is. Rarer words are counted and looked up by a
-join instead.
+Contexts lengthen word by word for as long as a length keeps any transition. What
+counts is how often a run occurs and how many bits remembering it saves: absolute
+numbers, the same for a corpus of any size, so the tree grows with the corpus.
+
+The logarithm of a text's probability is a sum over the runs in it: a remembered
+transition raises its word's chance over that in the shorter context by a fixed
+factor, and a context lowers whatever follows by the share that it leaves. So the
+tree is a table of runs and their weights, and a text is scored by looking up its
+runs. Those above a fixed share of all tokens are looked up in memory (a share of
+p bounds their number by 1/p for each length); the rest, most of a large tree, by a join.
 """
 
 from __future__ import annotations
 
 import string
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -30,15 +38,16 @@ from shoplake.session import materialize, ship_package
 
 #: Words with this share of all tokens are looked up in memory: 5 million at most.
 WORD_SHARE = 2e-7
-#: Runs of words with this share can be contexts and transitions: 1 million of each length at most.
+#: Longer runs with this share are looked up in memory: 1 million of each length at most.
 RUN_SHARE = 1e-6
+#: A run that occurs less often is neither a context nor a transition.
 MIN_COUNT = 4
-#: The longest run: a context of two words and the next word.
-RUN_WORDS = 3
 #: Bits by which remembering a transition must shorten the training text.
 MIN_GAIN = 24.0
 DISCOUNT = 0.5
 SLICE_TOKENS = 1_000_000
+#: Marks of runs take 2 ** 28 bits (32 MB) at most.
+MARK_BITS = 28
 
 
 def symbols(text: Column) -> Column:
@@ -64,84 +73,56 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
 
 
 @dataclass
-class SuffixTree:
-    """Runs of words by length: sorted keys, counts, and what each adds to its context's prediction."""
+class Marks:
+    """One bit for each range of hashes that holds a member.
 
-    total: int
-    distinct: int
-    end: int
-    words: np.ndarray
-    counts: list[np.ndarray]
-    #: For runs of two words and more: (place of the run without its last word) << 32 | last word.
-    keys: list[np.ndarray] = field(default_factory=list)
-    added: list[np.ndarray] = field(default_factory=list)
-    #: By context length less one: the share that the context leaves to the shorter one.
-    left: list[np.ndarray] = field(default_factory=list)
-    #: For the longest runs so far: the place of the run without its first word, and the chance of
-    #: the last word after the others.
-    suffixes: np.ndarray | None = None
-    chances: np.ndarray | None = None
-
-    def single(self, counts: np.ndarray) -> np.ndarray:
-        return (counts + 1) / (self.total + self.distinct + 1)
-
-    def runs(self, tokens: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each length: the place of the run before each token, and of that run with the token.
-
-        ``tokens`` are places of words (-1: rare), whole texts with their ends. The first text has
-        the context of a start like all others.
-        """
-        before = np.append(self.end, tokens[:-1])
-        ends = before == self.end
-        for keys in self.keys:
-            run = np.full(len(tokens), -1)
-            open_ = np.flatnonzero((before >= 0) & (tokens >= 0))
-            run[open_] = _find(keys, before[open_] << 32 | tokens[open_])
-            yield before, run
-            before = np.append(-1, run[:-1])
-            before[ends] = -1  # no context reaches beyond the start of its text
-
-    def contexts(self, tokens: np.ndarray) -> np.ndarray:
-        """The longest countable run before each token, of RUN_WORDS - 1 words once all are known."""
-        before = np.append(self.end, tokens[:-1])
-        for _, run in self.runs(tokens):
-            ends = np.append(self.end, tokens[:-1]) == self.end
-            before = np.append(-1, run[:-1])
-            before[ends] = -1
-        return before
-
-    def grow(self, keys: np.ndarray, counts: np.ndarray) -> None:
-        """Add the next length's runs and keep the transitions that diverge."""
-        order = np.argsort(keys)
-        self.keys.append(keys[order])
-        self.counts.append(counts[order])
-        if self.chances is None:
-            self.chances = self.single(self.counts[0])
-        context, last = self.keys[-1] >> 32, self.keys[-1] & 0xFFFFFFFF
-        if len(self.keys) == 1:
-            suffix = last
-        else:
-            suffix = _find(self.keys[-2], self.suffixes[context] << 32 | last)
-        shorter = self.chances[suffix]
-        seen, base = self.counts[-1], self.counts[-2][context]
-        gain = seen * np.log2(np.maximum(seen / base, 1e-300) / shorter)
-        added = np.where(gain > MIN_GAIN, (seen - DISCOUNT) / base, 0.0)
-        left = 1 - np.bincount(context, added, len(self.counts[-2]))
-        self.added.append(added)
-        self.left.append(np.maximum(left, 1e-9))
-        self.suffixes = suffix
-        self.chances = added + self.left[-1][context] * shorter
-
-    def log_chances(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """log10 of each token's chance on its own, and in its context; rare words count as 1."""
-        alone = np.where(tokens >= 0, self.single(self.counts[0][tokens]), 1.0)
-        chance = alone.copy()
-        for (before, run), added, left in zip(self.runs(tokens), self.added, self.left, strict=True):
-            known = before >= 0
-            chance[known] *= left[before[known]]
-            known = run >= 0
-            chance[known] += added[run[known]]
-        return np.log10(alone), np.log10(chance)
+    All members are found. Others are found too, more of them the larger the set, so whoever asks
+    looks them up exactly afterwards; the marks only spare most of that.
+    """
+
+    cells: np.ndarray
+    bits: int
+
+    def has(self, keys: np.ndarray) -> np.ndarray:
+        bit = keys.view(np.uint64) >> np.uint64(64 - self.bits)
+        return self.cells[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1) != 0
+
+
+def mark(keys: DataFrame, n: int) -> Marks:
+    """Marks of the ``n`` hashes in the column ``run``."""
+    bits = min(MARK_BITS, max(6, (8 * n).bit_length()))
+    found = (
+        keys.select(F.shiftrightunsigned("run", 64 - bits).alias("bit"))
+        .groupBy(F.shiftrightunsigned("bit", 6).alias("cell"))
+        .agg(F.expr("bit_or(shiftleft(1L, cast(bit & 63 as int)))").alias("members"))
+        .toArrow()
+    )
+    cells = np.zeros(1 << bits - 6, np.int64)
+    cells[found["cell"].to_numpy()] = found["members"].to_numpy()
+    return Marks(cells.view(np.uint64), bits)
+
+
+def _longer(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
+    """The hash of a run, from those of the run without its last and without its first word."""
+    mixed = context.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + suffix.view(np.uint64)
+    mixed ^= mixed >> np.uint64(32)
+    return (mixed * np.uint64(0xD6E8FEB86659FD93)).view(np.int64)
+
+
+def _runs(tokens: np.ndarray, end: int) -> Iterator[np.ndarray]:
+    """For each length from 1: the run up to the start, and up to each token.
+
+    ``tokens`` are whole texts, each with its end, which also stands for the start of the next.
+    """
+    runs = np.append(end, tokens)
+    while True:
+        yield runs
+        runs = np.append(0, _longer(runs[:-1], runs[1:]))
+
+
+def _words_before(tokens: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """How many words of its text stand before each token, the start included."""
+    return np.arange(len(tokens)) - np.repeat(starts, np.diff(np.append(starts, len(tokens)))) + 1
 
 
 def _slices(batch: pa.RecordBatch, column: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -156,87 +137,157 @@ def _slices(batch: pa.RecordBatch, column: int) -> Iterator[tuple[int, int, np.n
         row = to
 
 
-def _count_runs(tree: Callable[[], SuffixTree], least: int):
-    """Counts of the next longer runs of frequent words, per partition."""
+def _count_runs(marks: Callable[[], Marks], length: int, end: int):
+    """Counts of the runs one word longer than ``length`` whose two parts of that length are marked."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = tree()
-        common = model.counts[0] >= least
-        keys, counts = np.empty(0, np.int64), np.empty(0, np.int64)
+        known = marks()
         for batch in batches:
-            for _, _, tokens, _ in _slices(batch, 0):
-                tokens = _find(model.words, tokens)
-                before = model.contexts(tokens)
-                kept = np.flatnonzero((before >= 0) & (tokens >= 0))
-                kept = kept[common[tokens[kept]]]
-                if not model.keys:
-                    kept = kept[common[before[kept]]]
-                new, n = np.unique(before[kept] << 32 | tokens[kept], return_counts=True)
-                keys, back = np.unique(np.concatenate([keys, new]), return_inverse=True)
-                counts = np.bincount(back, np.concatenate([counts, n]), len(keys)).astype(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["run", "n"])
+            for _, _, tokens, starts in _slices(batch, 0):
+                runs = next(islice(_runs(tokens, end), length - 1, None))
+                frequent = known.has(runs)
+                at = np.flatnonzero((_words_before(tokens, starts) >= length) & frequent[:-1] & frequent[1:])
+                context, suffix = runs[at], runs[at + 1]
+                _, first, n = np.unique(_longer(context, suffix), return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(context[first]), pa.array(suffix[first]), pa.array(n)], ["context", "suffix", "n"]
+                )
 
     return count
 
 
-def learn(training: DataFrame) -> tuple[SuffixTree, DataFrame]:
-    """The tree of the texts in ``training`` (column ``symbols``), and all word counts.
+def _name_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        run = _longer(batch.column(0).to_numpy(), batch.column(1).to_numpy())
+        yield pa.RecordBatch.from_arrays([pa.array(run), *batch.columns], ["run", *batch.schema.names])
+
+
+@dataclass
+class SuffixTree:
+    """The tree as a table of runs: how often each occurs, and what it adds to the scores of a text.
+
+    ``base`` is added to the score by word counts, ``weight`` to that by the tree, and ``known`` to
+    the number of words seen in training. Every token starts from the chance of an unseen word.
+    """
+
+    total: int
+    distinct: int
+    end: int
+    #: The number of words in the longest run.
+    length: int
+    runs: DataFrame
+
+    @property
+    def unseen(self) -> float:
+        return float(-np.log10(self.total + self.distinct + 1))
+
+    def in_memory(self) -> Column:
+        share = F.when(F.col("known") > 0, WORD_SHARE).otherwise(RUN_SHARE)
+        return F.col("n") >= share * self.total
+
+
+def _test_runs(training: DataFrame, known: DataFrame, n_known: int, length: int, end: int) -> DataFrame:
+    """The runs one word longer than ``known``, with what their contexts remember and leave."""
+    shared = training.sparkSession.sparkContext.broadcast(mark(known, n_known))
+    counted = (
+        training.select("symbols")
+        .mapInArrow(_count_runs(lambda: shared.value, length, end), "context long, suffix long, n long")
+        .groupBy("context", "suffix")
+        .agg(F.sum("n").alias("n"))
+        .where(F.col("n") >= MIN_COUNT)
+        .mapInArrow(_name_runs, "run long, context long, suffix long, n long")
+    )
+    gain = F.col("n") * F.log2(F.col("n") / F.col("context_n") / F.col("shorter"))
+    tested = materialize(
+        counted.join(known.select(F.col("run").alias("context"), F.col("n").alias("context_n")), "context")
+        .join(known.select(F.col("run").alias("suffix"), F.col("chance").alias("shorter")), "suffix")
+        .withColumn("added", F.when(gain > MIN_GAIN, (F.col("n") - DISCOUNT) / F.col("context_n")).otherwise(0.0)),
+        "tested-runs",
+    )
+    left = tested.where("added > 0").groupBy("context").agg(F.greatest(1 - F.sum("added"), F.lit(1e-9)).alias("left"))
+    return materialize(
+        tested.join(left, "context", "left")
+        .withColumn("left", F.coalesce("left", F.lit(1.0)))
+        .withColumn("chance", F.col("added") + F.col("left") * F.col("shorter")),
+        "known-runs",
+    )
+
+
+def learn(training: DataFrame) -> SuffixTree:
+    """The tree of the texts in ``training`` (column ``symbols``).
 
     Without any text, the tree knows no word and gives every token the same chance.
     """
     spark = training.sparkSession
     counted = materialize(
-        training.select(F.explode("symbols").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n")),
+        training.select(F.explode("symbols").alias("run")).groupBy("run").agg(F.count(F.lit(1)).alias("n")),
         "word-counts",
     )
     facts = counted.agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("distinct")).first()
-    total = facts["total"] or 0
-    common = counted.where(F.col("n") >= WORD_SHARE * total).toArrow()
-    order = np.argsort(common["word"].to_numpy())
-    known = common["word"].to_numpy()[order]
-    counts = common["n"].to_numpy()[order].astype(np.int64)
+    total, distinct = facts["total"] or 0, facts["distinct"]
     end = spark.range(1).select(F.xxhash64(F.lit(" "))).first()[0]
-    if not total:  # rare words, all of them here, look up some count before it is replaced
-        counts = np.zeros(1, np.int64)
-    tree = SuffixTree(total, facts["distinct"], int(_find(known, np.array([end]))[0]), known, [counts])
-    least = max(MIN_COUNT, int(np.ceil(RUN_SHARE * total)))
-    for _ in range(RUN_WORDS - 1):
-        shared = spark.sparkContext.broadcast(tree)
-        count = _count_runs(lambda shared=shared: shared.value, least)
-        runs = (
-            training.select("symbols")
-            .mapInArrow(count, "run long, n long")
-            .groupBy("run")
-            .agg(F.sum("n").alias("n"))
-            .where(F.col("n") >= least)
-            .toArrow()
-        )
-        tree.grow(runs["run"].to_numpy().astype(np.int64), runs["n"].to_numpy().astype(np.int64))
-    return tree, counted
-
-
-def _score(shared):
+
+    seen, none = F.log10(F.col("n") + 1.0), F.lit(0.0)
+    parts = [counted.select("run", "n", seen.alias("base"), seen.alias("weight"), F.lit(1).alias("known"))]
+    chance = (F.col("n") + 1.0) / float(total + distinct + 1)
+    known = counted.where(F.col("n") >= MIN_COUNT).withColumn("chance", chance)
+    n_known, length = known.count(), 1
+    while n_known:
+        known = _test_runs(training, known, n_known, length, end)
+        n_known, n_kept = known.agg(F.count(F.lit(1)), F.count_if(F.col("added") > 0)).first()
+        if not n_kept:
+            break
+        length += 1
+        kept = known.where("added > 0")
+        raised = F.log10(F.col("chance") / (F.col("left") * F.col("shorter")))
+        parts += [
+            kept.select("run", "n", none.alias("base"), raised.alias("weight"), F.lit(0).alias("known")),
+            kept.select(F.col("context").alias("run"), "context_n", "left").distinct().select(
+                "run",
+                F.col("context_n").alias("n"),
+                none.alias("base"),
+                F.log10("left").alias("weight"),
+                F.lit(0).alias("known"),
+            ),
+        ]
+    runs = reduce(DataFrame.unionByName, parts).groupBy("run").agg(
+        F.max("n").alias("n"), *[F.sum(c).alias(c) for c in ("base", "weight", "known")]
+    )
+    return SuffixTree(total, distinct, end, length, materialize(runs, "suffix-tree"))
+
+
+def _score(shared, length: int, end: int, unseen: float):
+    """Each text's sums over the runs in memory, and its other runs that may be in the tree."""
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
+        marks, keys, values = shared.value
         for batch in batches:
             for row, to, tokens, starts in _slices(batch, 1):
-                places = _find(model.words, tokens)
-                alone, chance = model.log_chances(places)
-                rare = places < 0
-                ends = np.append(np.cumsum(np.add.reduceat(rare.astype(np.int64), starts)), 0)
-                sizes = np.diff(np.append(starts, len(tokens)))
+                before = _words_before(tokens, starts)
+                sums = np.zeros((3, len(tokens)))
+                sums[:2] = unseen
+                places, others = [], []
+                for more, runs in enumerate(islice(_runs(tokens, end), length)):
+                    at = np.flatnonzero((before >= more) & marks.has(runs[1:]))
+                    wanted = runs[at + 1]
+                    found = _find(keys, wanted)
+                    sums[:, at[found >= 0]] += values[:, found[found >= 0]]
+                    places.append(at[found < 0])
+                    others.append(wanted[found < 0])
+                place = np.concatenate(places)
+                order = np.argsort(place, kind="stable")
+                offsets = np.searchsorted(place[order], np.append(starts, len(tokens))).astype(np.int32)
+                base, weight, known = np.add.reduceat(sums, starts, axis=1)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(row, to - row),
-                        pa.array(sizes),
-                        pa.array(sizes - np.add.reduceat(rare.astype(np.int64), starts)),
-                        pa.array(np.add.reduceat(alone, starts)),
-                        pa.array(np.add.reduceat(chance, starts)),
-                        pa.ListArray.from_arrays(
-                            pa.array(np.roll(ends, 1).astype(np.int32)), pa.array(tokens[rare])
-                        ),
+                        pa.array(np.diff(np.append(starts, len(tokens)))),
+                        pa.array(known.astype(np.int64)),
+                        pa.array(base),
+                        pa.array(weight),
+                        pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(others)[order])),
                     ],
-                    ["row", "n_tokens", "n_known", "base_score", "score", "rare"],
+                    ["row", "n_tokens", "known", "base", "weight", "others"],
                 )
 
     return score
@@ -252,33 +303,42 @@ def score_texts(docs: DataFrame, keep: list[str], key: str = "doc_id", text: str
     """
     spark = docs.sparkSession
     ship_package(spark)
-    rows = docs.select(
-        F.struct(*[F.col(f"`{c}`") for c in keep], held_out(F.col(f"`{key}`")).alias("held_out")).alias("row"),
-        symbols(F.col(f"`{text}`")).alias("symbols"),
+    rows = materialize(
+        docs.select(
+            F.struct(*[F.col(f"`{c}`") for c in keep], held_out(F.col(f"`{key}`")).alias("held_out")).alias("row"),
+            symbols(F.col(f"`{text}`")).alias("symbols"),
+        ),
+        "text-symbols",
     )
-    tree, counted = learn(rows.where("not row.held_out").select("symbols"))
-    shared = spark.sparkContext.broadcast(tree)
+    tree = learn(rows.where("not row.held_out").select("symbols"))
+    common = tree.runs.where(tree.in_memory()).toArrow()
+    keys = common["run"].to_numpy()
+    order = np.argsort(keys)
+    values = np.stack([common[c].to_numpy()[order] for c in ("base", "weight", "known")]).astype(np.float64)
+    shared = spark.sparkContext.broadcast((mark(tree.runs, tree.runs.count()), keys[order], values))
     kind = rows.schema["row"].dataType.simpleString()
     scored = materialize(
         rows.mapInArrow(
-            _score(shared),
-            f"row {kind}, n_tokens long, n_known long, base_score double, score double, rare array<long>",
+            _score(shared, tree.length, tree.end, tree.unseen),
+            f"row {kind}, n_tokens long, known long, base double, weight double, others array<long>",
         ).withColumn("place", F.monotonically_increasing_id()),
         "text-scores",
     )
-    chance = F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(tree.total + tree.distinct + 1)))
     rest = (
-        scored.select("place", F.explode("rare").alias("word"))
-        .join(counted.where(F.col("n") < WORD_SHARE * tree.total), "word", "left")
+        scored.select("place", F.explode("others").alias("run"))
+        .join(tree.runs.where(~tree.in_memory()), "run")
         .groupBy("place")
-        .agg(F.sum(chance).alias("rest"), F.count("n").alias("found"))
+        .agg(*[F.sum(c).alias(f"more_{c}") for c in ("base", "weight", "known")])
     )
-    more = F.coalesce("rest", F.lit(0.0))
+
+    def whole(column: str) -> Column:
+        return F.col(column) + F.coalesce(f"more_{column}", F.lit(0))
+
     return scored.join(rest, "place", "left").select(
         "row.*",
         "n_tokens",
-        (F.col("n_known") + F.coalesce("found", F.lit(0))).alias("n_known"),
+        whole("known").alias("n_known"),
         F.lit(tree.total).cast("long").alias("train_tokens"),
-        (F.col("base_score") + more).alias("base_score"),
-        (F.col("score") + more).alias("score"),
+        whole("base").alias("base_score"),
+        whole("weight").alias("score"),
     )

@@ -16,6 +16,8 @@ import zipfile
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+#: Whether the shuffle files of a query are deleted when it ends.
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -49,11 +51,17 @@ def materialize(df, purpose: str):
     The result's lineage starts at those files: steps that pass over it many
     times (model training) compute its plan once, and a lost executor costs
     a re-read of files, not a recomputation from the raw tables. The files go
-    when the application ends.
+    when the application ends. The shuffle files of the write, which nothing
+    reads again, go as soon as it is done.
     """
     spark = df.sparkSession
     path = run_dir(spark, purpose)
-    df.write.option("compression", "zstd").parquet(path)
+    before = spark.conf.get(DROP_SHUFFLES)
+    spark.conf.set(DROP_SHUFFLES, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(DROP_SHUFFLES, before)
     delete_at_exit(spark, path)
     return spark.read.schema(df.schema).parquet(path)
 

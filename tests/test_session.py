@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from shoplake.session import run_dir, shared_dir
+from shoplake.session import materialize, run_dir, shared_dir
 
 
 class _Conf:
@@ -48,3 +49,14 @@ def test_local_session_gets_one_folder_of_its_own():
     first = shared_dir(s)
     assert os.path.isdir(first) and shared_dir(s) == first
     assert run_dir(s, "a") != run_dir(s, "a")
+
+
+def test_a_written_step_leaves_no_shuffle_files(spark):
+    def shuffles() -> set[str]:
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for i in range(files.size()) if (name := files.apply(i).getName()).startswith("shuffle_")}
+
+    before = shuffles()
+    counts = materialize(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "counts")
+    assert {r["count"] for r in counts.collect()} == {142, 143}
+    assert shuffles() <= before

@@ -8,9 +8,11 @@ context that its predecessors form; what a context does not remember, it leaves
 to the next shorter one, down to smoothed single-word counts, so that the
 probabilities of all next words sum to one.
 
-Contexts lengthen word by word for as long as a length keeps any transition. What
-counts is how often a run occurs and how many bits remembering it saves: absolute
-numbers, the same for a corpus of any size, so the tree grows with the corpus.
+What counts is how often a run occurs and how many bits remembering it saves: absolute
+numbers, the same for a corpus of any size, so the tree grows with the corpus. Contexts
+lengthen word by word, one pass over the corpus each, for as long as the last length
+shortened the training text by a thousandth or more. Beyond that, only long copies
+tell contexts apart.
 
 The logarithm of a text's probability is a sum over the runs in it: a remembered
 transition raises its word's chance over that in the shorter context by a fixed
@@ -44,6 +46,8 @@ RUN_SHARE = 1e-6
 MIN_COUNT = 4
 #: Bits by which remembering a transition must shorten the training text.
 MIN_GAIN = 24.0
+#: The share of its bits by which a length must shorten the training text for a longer one to be tried.
+LENGTH_GAIN = 0.001
 DISCOUNT = 0.5
 SLICE_TOKENS = 1_000_000
 #: Marks of runs take 2 ** 28 bits (32 MB) at most.
@@ -197,11 +201,11 @@ def _test_runs(training: DataFrame, known: DataFrame, n_known: int, length: int,
         .where(F.col("n") >= MIN_COUNT)
         .mapInArrow(_name_runs, "run long, context long, suffix long, n long")
     )
-    gain = F.col("n") * F.log2(F.col("n") / F.col("context_n") / F.col("shorter"))
     tested = materialize(
         counted.join(known.select(F.col("run").alias("context"), F.col("n").alias("context_n")), "context")
         .join(known.select(F.col("run").alias("suffix"), F.col("chance").alias("shorter")), "suffix")
-        .withColumn("added", F.when(gain > MIN_GAIN, (F.col("n") - DISCOUNT) / F.col("context_n")).otherwise(0.0)),
+        .withColumn("gain", F.col("n") * F.log2(F.col("n") / F.col("context_n") / F.col("shorter")))
+        .withColumn("added", F.when(F.col("gain") > MIN_GAIN, (F.col("n") - DISCOUNT) / F.col("context_n")).otherwise(0.0)),
         "tested-runs",
     )
     left = tested.where("added > 0").groupBy("context").agg(F.greatest(1 - F.sum("added"), F.lit(1e-9)).alias("left"))
@@ -231,11 +235,12 @@ def learn(training: DataFrame) -> SuffixTree:
     parts = [counted.select("run", "n", seen.alias("base"), seen.alias("weight"), F.lit(1).alias("known"))]
     chance = (F.col("n") + 1.0) / float(total + distinct + 1)
     known = counted.where(F.col("n") >= MIN_COUNT).withColumn("chance", chance)
-    n_known, length = known.count(), 1
-    while n_known:
+    n_known, bits = counted.agg(F.count_if(F.col("n") >= MIN_COUNT), F.sum(-F.col("n") * F.log2(chance))).first()
+    length, gain = 1, bits
+    while n_known and gain >= LENGTH_GAIN * bits:
         known = _test_runs(training, known, n_known, length, end)
-        n_known, n_kept = known.agg(F.count(F.lit(1)), F.count_if(F.col("added") > 0)).first()
-        if not n_kept:
+        n_known, gain = known.agg(F.count(F.lit(1)), F.sum(F.when(F.col("added") > 0, F.col("gain")))).first()
+        if not gain:
             break
         length += 1
         kept = known.where("added > 0")

@@ -38,10 +38,8 @@ from pyspark.sql import functions as F
 from shoplake.llm.text import words
 from shoplake.session import materialize, ship_package
 
-#: Words with this share of all tokens are looked up in memory: 5 million at most.
-WORD_SHARE = 2e-7
-#: Longer runs with this share are looked up in memory: 1 million of each length at most.
-RUN_SHARE = 1e-6
+#: Runs with this share of all tokens are looked up in memory: 5 million of each length at most.
+MEMORY_SHARE = 2e-7
 #: A run that occurs less often is neither a context nor a transition.
 MIN_COUNT = 4
 #: Bits by which remembering a transition must shorten the training text.
@@ -50,8 +48,8 @@ MIN_GAIN = 24.0
 LENGTH_GAIN = 0.001
 DISCOUNT = 0.5
 SLICE_TOKENS = 1_000_000
-#: Marks of runs take 2 ** 28 bits (32 MB) at most.
-MARK_BITS = 28
+#: Marks of runs take 2 ** 29 bits (64 MB) at most.
+MARK_BITS = 29
 
 
 def symbols(text: Column) -> Column:
@@ -78,7 +76,7 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Marks:
-    """One bit for each range of hashes that holds a member.
+    """Two bits for each member of a set of hashes, one named by its first digits and one by its last.
 
     All members are found. Others are found too, more of them the larger the set, so whoever asks
     looks them up exactly afterwards; the marks only spare most of that.
@@ -88,15 +86,22 @@ class Marks:
     bits: int
 
     def has(self, keys: np.ndarray) -> np.ndarray:
-        bit = keys.view(np.uint64) >> np.uint64(64 - self.bits)
+        keys = keys.view(np.uint64)
+        found = self._set(keys >> np.uint64(64 - self.bits))
+        at = np.flatnonzero(found)
+        found[at] = self._set(keys[at] & np.uint64((1 << self.bits) - 1))
+        return found
+
+    def _set(self, bit: np.ndarray) -> np.ndarray:
         return self.cells[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1) != 0
 
 
 def mark(keys: DataFrame, n: int) -> Marks:
     """Marks of the ``n`` hashes in the column ``run``."""
-    bits = min(MARK_BITS, max(6, (8 * n).bit_length()))
+    bits = min(MARK_BITS, max(6, (12 * n).bit_length()))
+    first, last = F.shiftrightunsigned("run", 64 - bits), F.col("run").bitwiseAND((1 << bits) - 1)
     found = (
-        keys.select(F.shiftrightunsigned("run", 64 - bits).alias("bit"))
+        keys.select(F.explode(F.array(first, last)).alias("bit"))
         .groupBy(F.shiftrightunsigned("bit", 6).alias("cell"))
         .agg(F.expr("bit_or(shiftleft(1L, cast(bit & 63 as int)))").alias("members"))
         .toArrow()
@@ -186,8 +191,7 @@ class SuffixTree:
         return float(-np.log10(self.total + self.distinct + 1))
 
     def in_memory(self) -> Column:
-        share = F.when(F.col("known") > 0, WORD_SHARE).otherwise(RUN_SHARE)
-        return F.col("n") >= share * self.total
+        return F.col("n") >= MEMORY_SHARE * self.total
 
 
 def _test_runs(training: DataFrame, known: DataFrame, n_known: int, length: int, end: int) -> DataFrame:

@@ -63,7 +63,16 @@ def materialize(df, purpose: str):
     finally:
         spark.conf.set(DROP_SHUFFLES, before)
     delete_at_exit(spark, path)
-    return spark.read.schema(df.schema).parquet(path)
+    step = spark.read.schema(df.schema).parquet(path)
+    step.written_step = path
+    return step
+
+
+def discard(*steps) -> None:
+    """Delete the files of steps that ``materialize`` returned in this run, once nothing reads them again."""
+    for step in steps:
+        target = step.sparkSession._jvm.org.apache.hadoop.fs.Path(step.written_step)
+        target.getFileSystem(step.sparkSession._jsc.hadoopConfiguration()).delete(target, True)
 
 
 def delete_at_exit(spark: SparkSession, path: str) -> None:

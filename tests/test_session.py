@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from shoplake.session import materialize, run_dir, shared_dir
+from shoplake.session import discard, materialize, run_dir, shared_dir
 
 
 class _Conf:
@@ -60,3 +60,11 @@ def test_a_written_step_leaves_no_shuffle_files(spark):
     counts = materialize(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "counts")
     assert {r["count"] for r in counts.collect()} == {142, 143}
     assert shuffles() <= before
+
+
+def test_a_step_can_be_discarded_once_it_is_used(spark):
+    first, other = materialize(spark.range(5), "first"), materialize(spark.range(3), "other")
+    second = materialize(first.where("id > 1"), "second")
+    discard(first)
+    assert not os.path.exists(first.written_step.removeprefix("file:"))
+    assert (second.count(), other.count()) == (3, 3)

@@ -36,7 +36,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.llm.text import words
-from shoplake.session import materialize, ship_package
+from shoplake.session import discard, materialize, ship_package
 
 #: Runs with this share of all tokens are looked up in memory: 5 million of each length at most.
 MEMORY_SHARE = 2e-7
@@ -65,13 +65,36 @@ def held_out(key: Column, folds: int = 7, fold: int = 2) -> Column:
     return F.crc32(digits) % folds == fold
 
 
-def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The places of ``wanted`` in the sorted ``keys``, -1 where missing."""
-    if not len(keys):
-        return np.full(len(wanted), -1)
-    at = np.searchsorted(keys, wanted)
-    at[at == len(keys)] = 0
-    return np.where(keys[at] == wanted, at, -1)
+@dataclass
+class Lookup:
+    """Hashes in ascending order, found by their first digits: about one begins with each choice of these."""
+
+    keys: np.ndarray
+    #: Where the hashes of each choice of first digits begin, and where the last ones end.
+    heads: np.ndarray
+    bits: int
+
+    @staticmethod
+    def of(keys: np.ndarray) -> Lookup:
+        """``keys`` are unsigned and sorted."""
+        bits = max(1, len(keys).bit_length())
+        firsts = np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits)
+        return Lookup(keys, np.append(np.searchsorted(keys, firsts), len(keys)), bits)
+
+    def find(self, wanted: np.ndarray) -> np.ndarray:
+        """The places of ``wanted`` among the keys, -1 where missing."""
+        wanted = wanted.view(np.uint64)
+        first = (wanted >> np.uint64(64 - self.bits)).astype(np.int64)
+        at, stop = self.heads[first], self.heads[first + 1]
+        found = np.full(len(wanted), -1)
+        left = np.flatnonzero(at < stop)
+        while len(left):
+            same = self.keys[at[left]] == wanted[left]
+            found[left[same]] = at[left[same]]
+            left = left[~same]
+            at[left] += 1
+            left = left[at[left] < stop[left]]
+        return found
 
 
 @dataclass
@@ -213,12 +236,14 @@ def _test_runs(training: DataFrame, known: DataFrame, n_known: int, length: int,
         "tested-runs",
     )
     left = tested.where("added > 0").groupBy("context").agg(F.greatest(1 - F.sum("added"), F.lit(1e-9)).alias("left"))
-    return materialize(
+    longer = materialize(
         tested.join(left, "context", "left")
         .withColumn("left", F.coalesce("left", F.lit(1.0)))
         .withColumn("chance", F.col("added") + F.col("left") * F.col("shorter")),
         "known-runs",
     )
+    discard(tested)
+    return longer
 
 
 def learn(training: DataFrame) -> SuffixTree:
@@ -240,9 +265,10 @@ def learn(training: DataFrame) -> SuffixTree:
     chance = (F.col("n") + 1.0) / float(total + distinct + 1)
     known = counted.where(F.col("n") >= MIN_COUNT).withColumn("chance", chance)
     n_known, bits = counted.agg(F.count_if(F.col("n") >= MIN_COUNT), F.sum(-F.col("n") * F.log2(chance))).first()
-    length, gain = 1, bits
+    length, gain, steps = 1, bits, [counted]
     while n_known and gain >= LENGTH_GAIN * bits:
         known = _test_runs(training, known, n_known, length, end)
+        steps.append(known)
         n_known, gain = known.agg(F.count(F.lit(1)), F.sum(F.when(F.col("added") > 0, F.col("gain")))).first()
         if not gain:
             break
@@ -262,14 +288,16 @@ def learn(training: DataFrame) -> SuffixTree:
     runs = reduce(DataFrame.unionByName, parts).groupBy("run").agg(
         F.max("n").alias("n"), *[F.sum(c).alias(c) for c in ("base", "weight", "known")]
     )
-    return SuffixTree(total, distinct, end, length, materialize(runs, "suffix-tree"))
+    tree = SuffixTree(total, distinct, end, length, materialize(runs, "suffix-tree"))
+    discard(*steps)
+    return tree
 
 
 def _score(shared, length: int, end: int, unseen: float):
     """Each text's sums over the runs in memory, and its other runs that may be in the tree."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marks, keys, values = shared.value
+        marks, lookup, values = shared.value
         for batch in batches:
             for row, to, tokens, starts in _slices(batch, 1):
                 before = _words_before(tokens, starts)
@@ -279,7 +307,7 @@ def _score(shared, length: int, end: int, unseen: float):
                 for more, runs in enumerate(islice(_runs(tokens, end), length)):
                     at = np.flatnonzero((before >= more) & marks.has(runs[1:]))
                     wanted = runs[at + 1]
-                    found = _find(keys, wanted)
+                    found = lookup.find(wanted)
                     sums[:, at[found >= 0]] += values[:, found[found >= 0]]
                     places.append(at[found < 0])
                     others.append(wanted[found < 0])
@@ -321,10 +349,10 @@ def score_texts(docs: DataFrame, keep: list[str], key: str = "doc_id", text: str
     )
     tree = learn(rows.where("not row.held_out").select("symbols"))
     common = tree.runs.where(tree.in_memory()).toArrow()
-    keys = common["run"].to_numpy()
+    keys = common["run"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
     values = np.stack([common[c].to_numpy()[order] for c in ("base", "weight", "known")]).astype(np.float64)
-    shared = spark.sparkContext.broadcast((mark(tree.runs, tree.runs.count()), keys[order], values))
+    shared = spark.sparkContext.broadcast((mark(tree.runs, tree.runs.count()), Lookup.of(keys[order]), values))
     kind = rows.schema["row"].dataType.simpleString()
     scored = materialize(
         rows.mapInArrow(
@@ -333,6 +361,7 @@ def score_texts(docs: DataFrame, keep: list[str], key: str = "doc_id", text: str
         ).withColumn("place", F.monotonically_increasing_id()),
         "text-scores",
     )
+    discard(rows)
     rest = (
         scored.select("place", F.explode("others").alias("run"))
         .join(tree.runs.where(~tree.in_memory()), "run")

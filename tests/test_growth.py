@@ -33,3 +33,10 @@ def test_snapshots_are_compressed(spark):
     assert write_csv(facts(spark), path) == 60
     names = spark.read.format("binaryFile").load(path).select(F.col("_metadata.file_name")).collect()
     assert names and all(r[0].endswith(".csv.gz") for r in names)
+
+
+def test_a_fact_load_moves_its_source_once(spark, data_dir):
+    lines = ShopTables(spark, f"{data_dir}/odd").order_lines
+    with setting(spark, BROADCAST, "-1"):
+        text = plan(plan_load(LOADS["factorder"], lines, facts(spark)))
+    assert text.count("Exchange hashpartitioning") == 2  # the source and the held keys

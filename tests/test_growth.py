@@ -40,3 +40,11 @@ def test_a_fact_load_moves_its_source_once(spark, data_dir):
     with setting(spark, BROADCAST, "-1"):
         text = plan(plan_load(LOADS["factorder"], lines, facts(spark)))
     assert text.count("Exchange hashpartitioning") == 2  # the source and the held keys
+
+
+def test_appends_leave_no_shuffle_files_and_compress_well(spark):
+    warehouse = ParquetWarehouse(spark, run_dir(spark, "append"))
+    warehouse.append("factorder", facts(spark))
+    files = warehouse.files("factorder")
+    assert files and all(f.name.endswith(".zstd.parquet") for f in files)
+    assert warehouse.read("factorder").exceptAll(facts(spark)).isEmpty()

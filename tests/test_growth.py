@@ -48,3 +48,16 @@ def test_appends_leave_no_shuffle_files_and_compress_well(spark):
     files = warehouse.files("factorder")
     assert files and all(f.name.endswith(".zstd.parquet") for f in files)
     assert warehouse.read("factorder").exceptAll(facts(spark)).isEmpty()
+
+
+def test_packing_moves_no_rows_between_tasks(spark, monkeypatch):
+    warehouse = ParquetWarehouse(spark, run_dir(spark, "packing"))
+    for part in range(4):
+        warehouse.append("factorder", facts(spark).where(F.col("dimorderid") % 4 == part))
+    with monkeypatch.context() as patch:
+        patch.delattr(type(spark.range(1)), "repartition")
+        assert set(warehouse.compact("factorder").values()) == {1}
+    months = [f.month for f in warehouse.files("factorder")]
+    assert len(months) == len(set(months)) == 3
+    assert warehouse.read("factorder").exceptAll(facts(spark)).isEmpty()
+    assert warehouse.read("factorder").count() == 60

@@ -6,7 +6,8 @@ from shoplake.operators.rows import (
     left_match,
     new_rows,
     rename,
+    spread,
     top_k,
 )
 
-__all__ = ["distinct_rows", "empty_like", "left_match", "new_rows", "rename", "top_k"]
+__all__ = ["distinct_rows", "empty_like", "left_match", "new_rows", "rename", "spread", "top_k"]

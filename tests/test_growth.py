@@ -61,3 +61,11 @@ def test_packing_moves_no_rows_between_tasks(spark, monkeypatch):
     assert len(months) == len(set(months)) == 3
     assert warehouse.read("factorder").exceptAll(facts(spark)).isEmpty()
     assert warehouse.read("factorder").count() == 60
+
+
+def test_baskets_are_never_merged_by_their_bytes(spark, data_dir):
+    lines = ShopTables(spark, f"{data_dir}/odd").order_lines
+    with setting(spark, BROADCAST, "-1"):
+        text = plan(baskets.product_pair_counts(lines))
+    dealt = [line for line in text.splitlines() if "Exchange hashpartitioning(order_id" in line]
+    assert dealt and all("REPARTITION_BY_NUM" in line for line in dealt)

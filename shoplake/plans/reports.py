@@ -187,13 +187,13 @@ def department_quantity_moving_average(order_lines: DataFrame, products: DataFra
 def basket_size_distribution(order_lines: DataFrame) -> DataFrame:
     """How many orders hold each number of distinct products.
 
-    Lines are clustered by order for the de-duplication, so counting the
-    products of each order needs no second shuffle.
+    Each product of an order is kept once and clustered by order, so counting
+    the products of each order needs no second shuffle.
     """
     per_order = (
-        clean_order_lines(order_lines, cluster_by=["order_id"])
+        clean_order_lines(order_lines, cluster_by=["order_id"], columns=["order_id", "product_id"])
         .groupBy("order_id")
-        .agg(F.count_distinct("product_id").alias("basket_size"))
+        .agg(F.count("product_id").alias("basket_size"))
     )
     return per_order.groupBy(F.col("basket_size").cast("int").alias("basket_size")).agg(
         F.count(F.lit(1)).alias("orders")

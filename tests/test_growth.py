@@ -69,3 +69,8 @@ def test_baskets_are_never_merged_by_their_bytes(spark, data_dir):
         text = plan(baskets.product_pair_counts(lines))
     dealt = [line for line in text.splitlines() if "Exchange hashpartitioning(order_id" in line]
     assert dealt and all("REPARTITION_BY_NUM" in line for line in dealt)
+
+
+def test_basket_sizes_need_only_orders_and_products(spark, data_dir):
+    text = plan(reports.basket_size_distribution(ShopTables(spark, f"{data_dir}/odd").order_lines))
+    assert "created_at" not in text

@@ -313,7 +313,9 @@ def order_lines_enriched(
     store area and store type. Unknown or NULL references give NULL.
 
     The small lookups are folded into the product and store dimensions first,
-    so the lines meet only three tables: products, shoppers and stores.
+    so the lines meet only three tables: products, shoppers and stores. Lines
+    are de-duplicated where they meet their shopper, in one shuffle, and get the
+    long names of their product after that.
     """
     product_dim = (
         distinct_rows(products)
@@ -363,7 +365,7 @@ def order_lines_enriched(
     # Guest lines (NULL client) match no shopper. A key of their own keeps them from all going to the one
     # partition that NULL hashes to.
     dealt_by = F.coalesce("client_id", F.xxhash64("order_id", "product_id"))
-    lines = clean_order_lines(order_lines).join(product_dim, "product_id", "left").withColumn("dealt_by", dealt_by)
+    lines = clean_order_lines(order_lines.withColumn("dealt_by", dealt_by), cluster_by=["dealt_by"])
     return (
         lines.join(
             client_dim.withColumnRenamed("client_id", "shopper"),
@@ -371,6 +373,7 @@ def order_lines_enriched(
             "left",
         )
         .join(store_dim, "store_id", "left")
+        .join(product_dim, "product_id", "left")
         .select(
             "order_id",
             "product_id",

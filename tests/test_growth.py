@@ -74,3 +74,9 @@ def test_baskets_are_never_merged_by_their_bytes(spark, data_dir):
 def test_basket_sizes_need_only_orders_and_products(spark, data_dir):
     text = plan(reports.basket_size_distribution(ShopTables(spark, f"{data_dir}/odd").order_lines))
     assert "created_at" not in text
+
+
+def test_enriched_lines_meet_their_shopper_where_copies_are_dropped(spark, data_dir):
+    with setting(spark, BROADCAST, "-1"):
+        text = plan(reports.run_order_lines_enriched(spark, f"{data_dir}/odd"))
+    assert "Exchange hashpartitioning(order_id" not in text

@@ -80,3 +80,19 @@ def test_enriched_lines_meet_their_shopper_where_copies_are_dropped(spark, data_
     with setting(spark, BROADCAST, "-1"):
         text = plan(reports.run_order_lines_enriched(spark, f"{data_dir}/odd"))
     assert "Exchange hashpartitioning(order_id" not in text
+
+
+def test_equal_days_are_learned_from_as_one(spark):
+    cases = [((1, 2, 3, 4, 1), 1.0, 9), ((1, 2, 3, 4, 1), 0.0, 3), ((0, 1, 1, 1, 0), 1.0, 2), ((0, 1, 1, 1, 0), 0.0, 8)]
+    rows = [
+        Row(**dict(zip(models.FEATURES, map(float, features))), listed_tomorrow=label, days=float(n))
+        for features, label, n in cases
+    ]
+    once = spark.createDataFrame(rows)
+    each = once.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("days").cast("int"))))
+
+    def chances(model):
+        return [r[0][1] for r in model.transform(once).orderBy("listed_today", "days").select("probability").collect()]
+
+    weighted, plain = models._classifier("days").fit(once), models._classifier().fit(each)
+    assert all(abs(a - b) < 1e-3 for a, b in zip(chances(weighted), chances(plain), strict=True))

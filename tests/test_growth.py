@@ -96,3 +96,15 @@ def test_equal_days_are_learned_from_as_one(spark):
 
     weighted, plain = models._classifier("days").fit(once), models._classifier().fit(each)
     assert all(abs(a - b) < 1e-3 for a, b in zip(chances(weighted), chances(plain), strict=True))
+
+
+def test_recommendations_do_not_depend_on_slices(spark, data_dir, monkeypatch):
+    lines = ShopTables(spark, f"{data_dir}/odd").order_lines
+
+    def recommended():
+        found = models.product_recommendations(lines)
+        return sorted(found.select("client_id", "rank", "product_id", F.round("score", 6)).collect())
+
+    whole = recommended()
+    monkeypatch.setattr(models, "SCORED_AT_ONCE", lines.count() * 20)
+    assert whole and recommended() == whole

@@ -3,6 +3,7 @@
 from shoplake.functions.parsing import (
     json_records,
     json_record_texts,
+    month_text,
     parse_day,
     parse_int_code,
     parse_long_text,
@@ -13,6 +14,7 @@ from shoplake.functions.parsing import (
 __all__ = [
     "json_records",
     "json_record_texts",
+    "month_text",
     "parse_day",
     "parse_int_code",
     "parse_long_text",

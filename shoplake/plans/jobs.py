@@ -90,11 +90,13 @@ def load_tables(
     warehouse,
     silver: Mapping[str, DataFrame],
     tables: Iterable[str],
+    distinct_silver: bool = False,
 ) -> DataFrame:
     """Run the warehouse loads that the given table names select, parents first.
 
     Unknown names (also a different case) give a warning and no row. The
-    report holds the rows each load appended.
+    report holds the rows each load appended. ``distinct_silver`` says that
+    no table holds a row twice, so the loads need not look for repeats.
     """
     wanted = list(tables)
     for name in wanted:
@@ -105,7 +107,8 @@ def load_tables(
         if name not in wanted:
             continue
         for target in LOADS_BY_TABLE[name]:
-            report.append((target, run_load(warehouse, LOADS[target], silver[name])))
+            appended = run_load(warehouse, LOADS[target], silver[name], distinct_source=distinct_silver)
+            report.append((target, appended))
     return spark.createDataFrame(report, LOAD_REPORT)
 
 
@@ -128,4 +131,4 @@ def shop_daily_load(
             warn_unknown_table(name)
     silver = {name: table_to_silver(lake, name, run_date) for name in known}
     warehouse = warehouse or ParquetWarehouse(spark, lake.warehouse_root)
-    return load_tables(spark, warehouse, silver, known)
+    return load_tables(spark, warehouse, silver, known, distinct_silver=True)

@@ -91,6 +91,57 @@ def test_fact_target_reads_only_the_source_months(spark):
     assert days == {dt.date(2021, 3, 5), dt.date(2021, 1, 31)}
 
 
+def test_distinct_rows_go_into_a_new_dimension_without_a_shuffle(spark, data_dir):
+    from shoplake.plans.warehouse import ParquetWarehouse
+
+    shoppers = ShopTables(spark, f"{data_dir}/sf0.001").shoppers
+    missing = ParquetWarehouse(spark, run_dir(spark, "test-missing")).read("dimclient")
+    assert missing.count() == 0
+    plan = plan_of(plan_load(LOADS["dimclient"], shoppers, missing, distinct_source=True))
+    assert not [node for node in ("Join", "Exchange", "Aggregate") if node in plan]
+
+
+def test_loads_of_distinct_rows_append_what_the_others_do(spark):
+    """Made-up lines: repeated keys, NULL key parts and dates written in two ways; no line comes twice."""
+    import datetime as dt
+
+    from shoplake.schemas import OPERATIONAL, WAREHOUSE
+
+    at = dt.datetime(2021, 3, 15, 9)
+    lines = [
+        (1, 2, 3, 4, 1, "2021-03-15", at),
+        (1, 2, 3, 4, 1, "2021-3-15", at),
+        (1, 2, None, 4, 1, "2021-03-15", at),
+        (1, 2, None, 4, 1, "2021-03-15", None),
+        (5, 2, 3, 4, 1, "2021-03-15", at),
+        (None, None, None, None, None, None, None),
+    ]
+    source = spark.createDataFrame(lines, OPERATIONAL["order_lines"])
+    held = spark.createDataFrame([(5, 2, 3, 4, dt.date(2021, 3, 15), 9)], WAREHOUSE["factorder"])
+    plain, distinct = (
+        plan_load(LOADS["factorder"], source, held, distinct_source=known) for known in (False, True)
+    )
+    assert sorted(map(str, distinct.collect())) == sorted(map(str, plain.collect()))
+    assert distinct.count() == 5
+
+
+def test_source_months_of_texts_in_every_form(spark):
+    """Made-up texts: white space, times of day, one-digit parts, texts that are no dates, NULL."""
+    import datetime as dt
+
+    from shoplake.functions import parse_day
+    from shoplake.plans.warehouse import source_months
+
+    dates = ["2021-01-31", " \t\n2021-2-3 ", "2021-03-15T10:00:00.123", "\r2021-4-5 noon", "2021-6-07 ", "2021-06-07"]
+    others = ["2021-7", "2021-13-01", "0000-00-00", "", " ", None, "n/a", "12021-09-01", "x2021-10-11"]
+    lines = spark.createDataFrame([(t,) for t in (dates + others) * 2], "order_date string")
+    days = {r[0] for r in lines.select(parse_day("order_date")).collect() if r[0]}
+    months = [dt.date(2021, m, 1) for m in (1, 2, 3, 4, 6)]
+    assert source_months(LOADS["factorder"], lines) == sorted({d.replace(day=1) for d in days}) == months
+    impossible = spark.createDataFrame([("2021-02-30",)], "order_date string")
+    assert source_months(LOADS["factorder"], impossible) == [dt.date(2021, 2, 1)]
+
+
 def test_a_batch_from_mid_month_is_appended_once(spark):
     import datetime as dt
 

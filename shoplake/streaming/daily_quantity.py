@@ -37,6 +37,8 @@ TOTALS = T.StructType(
         T.StructField("quantity", T.LongType()),
     ]
 )
+# A batch's sums also tell how many of a group's lines came too late; groups with late lines only have no total.
+SUMS = T.StructType([*TOTALS.fields, T.StructField("dropped_lines", T.LongType())])
 DROPPED = T.StructType([T.StructField("dropped_lines", T.LongType())])
 
 
@@ -45,7 +47,7 @@ class DailyTotalsStore:
 
     def __init__(self, root: str):
         self.lines = BatchFolderSink(f"{root}/lines", LINES, F.to_date("created_at"))
-        self.totals = BatchFolderSink(f"{root}/totals", TOTALS)
+        self.totals = BatchFolderSink(f"{root}/totals", SUMS)
         self.dropped = BatchFolderSink(f"{root}/dropped", DROPPED)
 
 
@@ -57,7 +59,7 @@ def daily_totals_stream(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the running totals over a streaming DataFrame of order lines."""
-    clean = lines.select(LINES.fieldNames()).where(
+    is_clean = (
         F.col("product_id").isNotNull()
         & F.col("quantity").isNotNull()
         & parse_day("order_date").isNotNull()
@@ -66,9 +68,8 @@ def daily_totals_stream(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         kept = store.lines.read_before(spark, batch_id, store.lines.dates(batch))
-        store.lines.write(
-            new_rows(batch.distinct(), kept, LINES.fieldNames(), null_safe=True), batch_id
-        )
+        clean = batch.where(is_clean).distinct()
+        store.lines.write(new_rows(clean, kept, LINES.fieldNames(), null_safe=True), batch_id)
         day = parse_day("order_date")
         cutoff = F.to_timestamp_ntz(F.date_add(day, days_late + 1).cast("string"))
         new = store.lines.read_batch(spark, batch_id).select(
@@ -77,17 +78,17 @@ def daily_totals_stream(
             "quantity",
             F.coalesce(F.col("created_at") < cutoff, F.lit(False)).alias("counted"),
         )
-        store.totals.write(
-            new.where("counted")
-            .groupBy("order_date", "store_id")
-            .agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("quantity")),
-            batch_id,
-        )
-        store.dropped.write(
-            new.where("not counted").agg(F.count(F.lit(1)).alias("dropped_lines")), batch_id
+        sums = new.groupBy("order_date", "store_id").agg(
+            F.count_if("counted").alias("lines"),
+            F.sum(F.when(F.col("counted"), F.col("quantity"))).alias("quantity"),
+            F.count_if(~F.col("counted")).alias("dropped_lines"),
         )
+        store.totals.write(sums, batch_id)
+        dropped = F.coalesce(F.sum("dropped_lines"), F.lit(0)).alias("dropped_lines")
+        store.dropped.write(store.totals.read_batch(spark, batch_id).agg(dropped), batch_id)
 
-    writer = clean.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    arrived = lines.select(LINES.fieldNames())
+    writer = arrived.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
@@ -96,6 +97,7 @@ def current_totals(spark: SparkSession, store: DailyTotalsStore) -> DataFrame:
     """Lines and quantity per (order date, store) so far; final for days past their cutoff."""
     return (
         store.totals.read_all(spark)
+        .where("lines > 0")
         .groupBy("order_date", "store_id")
         .agg(F.sum("lines").alias("lines"), F.sum("quantity").alias("quantity"))
     )

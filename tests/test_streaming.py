@@ -87,6 +87,27 @@ def test_late_cutoff_totals_and_dropped_lines(spark):
     assert daily_quantity.dropped_lines(spark, store) == 2
 
 
+def test_one_pass_over_a_batch_gives_totals_and_late_lines(spark):
+    """Store 12 has late lines only: they are counted, but give it no total. Repeats and NULL stores count as others."""
+    root = run_dir(spark, "test-stream-sums")
+    late = dt.datetime(2021, 8, 30)
+    rows = [
+        (1, 1, 1, 10, 2, "2021-08-01", _t(1)), (1, 1, 1, 10, 2, "2021-08-01", _t(1)),
+        (2, 1, 1, 10, 3, "2021-08-01", late), (3, 1, 1, 12, 4, "2021-08-01", late), (4, 1, 1, 12, 4, "2021-08-01", None),
+        (5, 1, 1, None, 5, "2021-08-01", _t(1)), (6, 1, 1, 10, 6, "no date", _t(1)), (7, 1, 1, 10, None, "2021-08-01", _t(1)),
+    ]
+    _arrive(spark, f"{root}/arrivals", rows, LINES, 0)
+    store = daily_quantity.DailyTotalsStore(root)
+    stream = read_arrivals(spark, f"{root}/arrivals", LINES, 1)
+    daily_quantity.daily_totals_stream(stream, store, f"{root}/cp").awaitTermination()
+    day = dt.date(2021, 8, 1)
+    sums = {tuple(r) for r in store.totals.read_all(spark).collect()}
+    assert sums == {(day, 10, 1, 2, 1), (day, 12, 0, None, 2), (day, None, 1, 5, 0)}
+    totals = {tuple(r) for r in daily_quantity.current_totals(spark, store).collect()}
+    assert totals == {(day, 10, 1, 2), (day, None, 1, 5)}
+    assert daily_quantity.dropped_lines(spark, store) == 3
+
+
 def test_lines_far_behind_the_newest_are_kept(spark):
     root = run_dir(spark, "test-stream-behind")
     arrivals = f"{root}/arrivals"
